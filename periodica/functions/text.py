@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 # no check-digit test, and a lower-case x does not pass.
 ISSN_LIST_PATTERN = r"^[0-9]{4}-[0-9]{3,4}X?(\s*,\s*[0-9]{4}-[0-9]{3,4}X?)*$"
 
+# The same test as a Java expression: "$" would also accept a final line break, "\z"
+# only the very end of the text.
+ISSN_LIST_REGEX = ISSN_LIST_PATTERN.removesuffix("$") + r"\z"
+
 # Texts that the profiling jobs treat as a missing value, as a data-frame reader's
 # default NA handling does, besides null itself.
 MISSING_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
@@ -56,7 +60,7 @@ def split_list(c: str | Column) -> Column:
 
 def is_issn_list(c: str | Column) -> Column:
     """Whether the whole text is a list of ISSNs (null stays null)."""
-    return col_of(c).rlike(ISSN_LIST_PATTERN)
+    return col_of(c).rlike(ISSN_LIST_REGEX)
 
 
 def normalize_issn_list(c: str | Column) -> Column:
@@ -109,7 +113,7 @@ def like_regex(pattern: str) -> str:
         else:
             literal.append(ch)
     flush()
-    out.append("$")
+    out.append("\\z")
     return "".join(out)
 
 

@@ -23,8 +23,14 @@ from periodica.schemas import PROFILE_CATEGORIES
 
 ENRICHED_COLUMNS = [*JOURNAL_COLUMNS, "categories", "areas", "profile_ids"]
 
-EMPTY_CATEGORIES = F.array().cast(PROFILE_CATEGORIES)
-EMPTY_AREAS = F.array().cast("array<string>")
+
+
+def empty_categories() -> F.Column:
+    return F.array().cast(PROFILE_CATEGORIES)
+
+
+def empty_areas() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def ranked_profiles(profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
@@ -67,8 +73,8 @@ def _attach(catalogue: DataFrame, links: DataFrame, field: str) -> DataFrame:
     joined = catalogue.join(links, "journal_ids", "left")
     return joined.select(
         *JOURNAL_COLUMNS,
-        F.coalesce(F.col(f"{field}.categories"), EMPTY_CATEGORIES).alias("categories"),
-        F.coalesce(F.col(f"{field}.areas"), EMPTY_AREAS).alias("areas"),
+        F.coalesce(F.col(f"{field}.categories"), empty_categories()).alias("categories"),
+        F.coalesce(F.col(f"{field}.areas"), empty_areas()).alias("areas"),
         F.col(f"{field}.profile_ids").alias("profile_ids"),
     )
 
