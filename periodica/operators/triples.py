@@ -59,7 +59,11 @@ def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX)
     content = journal_content(lines).select(
         F.concat(F.lit(prefix), content_key()).alias("subject"), *CONTENT_COLUMNS
     )
-    distinct = content.dropDuplicates(["subject"])
+    return melt_content(content.dropDuplicates(["subject"]))
+
+
+def melt_content(distinct: DataFrame) -> DataFrame:
+    """The eight triples of each ``subject`` row with its content columns."""
 
     def as_text(col: str, datatype: str) -> F.Column:
         c = F.col(col)
