@@ -192,18 +192,27 @@ def load_ranking_feed(
 # ------------------------------------------------------------------ catalogue upserts
 
 
-def apply_feed(table: PartTable, lines: DataFrame, feed_ranks: DataFrame) -> DataFrame:
-    """Merge one delivery of lines into the catalogue state; returns its invalid lines.
+def apply_feed(table: PartTable, lines: DataFrame, feed_ranks: DataFrame, rejected: str) -> None:
+    """Merge one delivered feed into the catalogue table and report its invalid lines.
 
-    Lines with invalid ids are not merged; they are returned so the caller can report
-    them. A new state version is committed per delivery.
+    The feed's within-feed groups are appended to the table as one committed part;
+    the catalogue is the merge of all parts (``catalogue_of``), which does not depend
+    on the order the parts arrived in, so applying a feed costs only the feed itself.
+    Lines with invalid ids are not merged but written to ``rejected``.
     """
-    clean = cleaning.clean_journals(lines)
-    current = table.latest_version()
-    state = current[1] if current else table.spark.createDataFrame([], upsert.STATE_SCHEMA)
-    merged = upsert.merge_state(state, upsert.groups_of(clean, feed_ranks))
-    table.write_version(merged, (current[0] + 1) if current else 0)
-    return quality.validate_journal_rows(clean).filter(F.array_contains("reasons", "bad_ids"))
+    clean = cleaning.clean_journals(lines).persist()
+    try:
+        table.append(upsert.groups_of(clean, feed_ranks))
+        bad = quality.validate_journal_rows(clean).filter(F.array_contains("reasons", "bad_ids"))
+        write_new(bad, rejected)
+    finally:
+        clean.unpersist()
+
+
+def catalogue_of(table: PartTable) -> DataFrame:
+    """The merged catalogue held by a table of applied feeds."""
+    empty = table.spark.createDataFrame([], upsert.STATE_SCHEMA)
+    return upsert.catalogue_from_state(upsert.merge_state(empty, table.read()))
 
 
 def upsert_journal_catalogue(
@@ -223,11 +232,8 @@ def upsert_journal_catalogue(
     path = table_path or new_work_dir(spark, "catalogue-upserts")
     table = PartTable(spark, f"{path}/state", upsert.STATE_SCHEMA)
     for i, name in enumerate(names):
-        rejected = apply_feed(table, t.journal_rows.filter(F.col("feed") == name), ranks)
-        write_new(rejected, f"{path}/rejected/{i:04d}")
-    latest = table.latest_version()
-    state = latest[1] if latest else spark.createDataFrame([], upsert.STATE_SCHEMA)
-    return upsert.catalogue_from_state(state)
+        apply_feed(table, t.journal_rows.filter(F.col("feed") == name), ranks, f"{path}/rejected/{i:04d}")
+    return catalogue_of(PartTable(spark, f"{path}/state", upsert.STATE_SCHEMA))
 
 
 # ------------------------------------------------------------------ clusters
