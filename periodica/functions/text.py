@@ -32,9 +32,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white space that stripping removes: space, tab, line feed, vertical tab, form
+# feed and carriage return (the characters of the regular-expression class \s).
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (tabs and line breaks too, unlike trim)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def blank_as_empty(c: str | Column) -> Column:
