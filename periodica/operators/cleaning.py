@@ -45,22 +45,29 @@ def merge_language_groups(clean: DataFrame, extra_keys: list[str] | None = None)
     group is bounded by its number of distinct languages.
     """
     keys = ["feed", *(extra_keys or []), *GROUP_ATTRIBUTES]
-    parts = clean.select(*keys, "line_id", F.posexplode("languages").alias("pos", "language"))
+    # A line's list is de-duplicated first (keeping first occurrences, so positions
+    # keep their order); each language then occurs once per line, and its first
+    # occurrence in the group is the smallest line id with that line's position.
+    # Both are plain numeric aggregates, which run as hash aggregation.
+    parts = clean.select(
+        *keys, "line_id", F.posexplode(F.array_distinct("languages")).alias("pos", "language")
+    )
     per_language = parts.groupBy(*keys, "language").agg(
-        F.min(F.struct("line_id", "pos")).alias("first"),
+        F.min("line_id").alias("first_line"),
+        F.min_by("pos", "line_id").alias("first_pos"),
         F.count_if(F.col("pos") == 0).alias("n_lines"),
     )
     return per_language.groupBy(*keys).agg(
         F.array_sort(
             F.collect_list(
                 F.struct(
-                    F.col("first.line_id").alias("line_id"),
-                    F.col("first.pos").alias("pos"),
+                    F.col("first_line").alias("line_id"),
+                    F.col("first_pos").alias("pos"),
                     F.col("language").alias("language"),
                 )
             )
         ).alias("entries"),
-        F.min("first.line_id").alias("first_line_id"),
+        F.min("first_line").alias("first_line_id"),
         F.sum("n_lines").alias("lines"),
     )
 
