@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodica.sources.tables import FEEDS_BROADCAST_ROWS, checked_broadcast
+
 VERSION_ATTRIBUTES = ["title", "languages", "publisher", "seal", "license", "apc"]
 
 
@@ -17,8 +19,9 @@ def journal_attribute_history(clean: DataFrame, feeds: DataFrame) -> DataFrame:
     partitioned by id string and holds one row per dump listing it, so its size is
     bounded by the number of dumps, not by the data.
     """
-    dumps = F.broadcast(
-        feeds.filter(F.col("kind") == "journals").select("feed", "delivered_at")
+    dumps = checked_broadcast(
+        feeds.filter(F.col("kind") == "journals").select("feed", "delivered_at"),
+        FEEDS_BROADCAST_ROWS,
     )
     per_feed = (
         clean.filter(F.col("ids_valid"))
@@ -45,3 +48,56 @@ def journal_attribute_history(clean: DataFrame, feeds: DataFrame) -> DataFrame:
         F.col("dumps").cast("int").alias("dumps"),
         *[F.col(f"v.{c}").alias(c) for c in VERSION_ATTRIBUTES],
     )
+
+
+def dump_changes(clean: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per dump: journals listed, and journals added or dropped since the previous dump.
+
+    Dumps are ordered by ``delivered_at``, then name, as in the history. Presence is
+    one row per (id string, dump); added and dropped are anti joins of a dump's
+    presence with its predecessor's on (id string, dump), so no dump is ever compared
+    with every other. The predecessor of each dump comes from the feeds table (one row
+    per delivered file), ordered within its kind.
+    """
+    dumps = feeds.filter(F.col("kind") == "journals").select("kind", "feed", "delivered_at")
+    order = Window.partitionBy("kind").orderBy("delivered_at", "feed")
+    links = checked_broadcast(
+        dumps.select(
+            "feed",
+            "delivered_at",
+            F.lag("feed").over(order).alias("previous"),
+            F.lead("feed").over(order).alias("following"),
+        ),
+        FEEDS_BROADCAST_ROWS,
+    )
+    presence = clean.filter(F.col("ids_valid")).select("feed", "journal_ids").distinct()
+    listed = presence.groupBy("feed").agg(F.count("*").alias("journals"))
+    with_prev = presence.join(links.select("feed", "previous"), "feed")
+    earlier = presence.select(F.col("feed").alias("previous"), "journal_ids")
+    added = (
+        with_prev.join(earlier, ["previous", "journal_ids"], "left_anti")
+        .groupBy("feed")
+        .agg(F.count("*").alias("added"))
+    )
+    following = presence.join(links.select("feed", "following"), "feed").filter(
+        F.col("following").isNotNull()
+    )
+    later = presence.select(F.col("feed").alias("following"), "journal_ids")
+    dropped = (
+        following.join(later, ["following", "journal_ids"], "left_anti")
+        .groupBy(F.col("following").alias("feed"))
+        .agg(F.count("*").alias("dropped"))
+    )
+    return (
+        links.select("feed", "delivered_at")
+        .join(listed, "feed", "left")
+        .join(added, "feed", "left")
+        .join(dropped, "feed", "left")
+        .select(
+            "feed",
+            "delivered_at",
+            F.coalesce("journals", F.lit(0)).cast("bigint").alias("journals"),
+            F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
+            F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"),
+        )
+    )

@@ -200,6 +200,30 @@ def journal_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.journal_attribute_history(c.clean, c.tables.feeds)
 
 
+DUMP_CHANGES_SQL = f"""
+WITH c AS ({CLEAN_JOURNALS_SQL}),
+presence AS (SELECT DISTINCT feed, journal_ids FROM c WHERE ids_valid),
+dumps AS (
+  SELECT feed, delivered_at,
+         lag(feed) OVER (ORDER BY delivered_at, feed) AS previous
+  FROM feeds WHERE kind = 'journals'
+)
+SELECT d.feed, d.delivered_at,
+       (SELECT count(*) FROM presence p WHERE p.feed = d.feed) AS journals,
+       (SELECT count(*) FROM presence p WHERE p.feed = d.feed AND p.journal_ids NOT IN
+          (SELECT journal_ids FROM presence q WHERE q.feed IS NOT DISTINCT FROM d.previous)) AS added,
+       (SELECT count(*) FROM presence q WHERE d.previous IS NOT NULL AND q.feed = d.previous AND q.journal_ids NOT IN
+          (SELECT journal_ids FROM presence p WHERE p.feed = d.feed)) AS dropped
+FROM dumps d
+"""
+
+
+def dump_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump: journals listed, added since the previous dump and dropped from it."""
+    c = Catalog(spark, folder)
+    return history.dump_changes(c.clean, c.tables.feeds)
+
+
 VALIDATE_JOURNAL_ROWS_SQL = f"""
 WITH c AS ({CLEAN_JOURNALS_SQL})
 SELECT line_id, feed, len(reasons) = 0 AS valid, reasons
