@@ -188,7 +188,7 @@ firsts AS (
   FROM numbered
 )
 SELECT journal_ids, CAST(version_no AS INTEGER) AS version_no, feed AS first_feed,
-       delivered_at AS valid_from, CAST(dumps AS INTEGER) AS dumps,
+       timezone('UTC', delivered_at) AS valid_from, CAST(dumps AS INTEGER) AS dumps,
        title, languages, publisher, seal, license, apc
 FROM firsts WHERE vr = 1
 """
@@ -208,7 +208,7 @@ dumps AS (
          lag(feed) OVER (ORDER BY delivered_at, feed) AS previous
   FROM feeds WHERE kind = 'journals'
 )
-SELECT d.feed, d.delivered_at,
+SELECT d.feed, timezone('UTC', d.delivered_at) AS delivered_at,
        (SELECT count(*) FROM presence p WHERE p.feed = d.feed) AS journals,
        (SELECT count(*) FROM presence p WHERE p.feed = d.feed AND p.journal_ids NOT IN
           (SELECT journal_ids FROM presence q WHERE q.feed IS NOT DISTINCT FROM d.previous)) AS added,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from periodica.operators import lookups, rankings
 from periodica.plans.catalog import Catalog
@@ -162,9 +163,7 @@ def lookup_classification(spark: SparkSession, folder: str, feed: str | None = N
     c = Catalog(spark, folder)
     name = feed if feed is not None else c.tables.first_feed("rankings")
     records = c.records_of(name)
-    one_rank = c.tables.feeds.filter("kind = 'rankings'").filter(f"feed = '{name}'").select(
-        "feed", "source_rank"
-    )
+    one_rank = c.ranking_ranks.filter(F.col("feed") == name)
     return lookups.lookup_classification(
         c.tables.lookup_keys,
         rankings.journal_profiles(records),
