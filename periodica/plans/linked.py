@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from periodica.operators import export, linking, mashups, quality, rankings
 from periodica.plans.catalog import Catalog
-from periodica.plans.journals import CATALOGUE_JOURNALS_SQL, VALIDATE_JOURNAL_ROWS_SQL, strip_sql
+from periodica.plans.journals import CATALOGUE_JOURNALS_SQL, strip_sql
 from periodica.plans.rankings import (
     ALL_CATEGORIES_SQL,
     JOURNAL_PROFILES_SQL,
     UNION_CLASSIFICATION_SOURCES_SQL,
 )
-from periodica.schemas import PROFILE_CATEGORIES
 from periodica.session import new_work_dir
 from periodica.sources.sinks import write_new
 
@@ -345,9 +344,3 @@ def run_search_requests(spark: SparkSession, folder: str, link: str = "exact") -
     """All stored search requests answered: ``request_id, journal_ids`` per match."""
     c = Catalog(spark, folder, link)
     return mashups.run_search_requests(c.tables.search_requests, c.enriched)
-
-
-__all__ = [
-    "PROFILE_CATEGORIES",
-    "VALIDATE_JOURNAL_ROWS_SQL",
-]

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from periodica.operators import cleaning, clusters, export, quality, rankings, triples, upsert
 from periodica.plans.catalog import Catalog
-from periodica.plans.journals import CLEAN_JOURNALS_SQL, VALIDATE_JOURNAL_ROWS_SQL, strip_sql
+from periodica.plans.journals import CLEAN_JOURNALS_SQL, strip_sql
 from periodica.plans.rankings import FLATTEN_RANKINGS_SQL
 from periodica.schemas import TRIPLES
 from periodica.session import new_work_dir
@@ -264,6 +264,3 @@ def issn_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each ISSN with the smallest id of its connected component and the component size."""
     c = Catalog(spark, folder)
     return clusters.issn_clusters(clusters.id_groups(c.clean, c.records))
-
-
-__all__ = ["VALIDATE_JOURNAL_ROWS_SQL"]

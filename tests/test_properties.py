@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from support import data_dir, spark_rows, sql_connection, sql_rows
 
-from periodica.operators import export, linking, mashups, triples
+from periodica.operators import export, mashups, triples
 from periodica.operators.catalogue import catalogue_journals
 from periodica.operators.cleaning import clean_journals
 from periodica.plans import journals, linked, loads, lookups
@@ -202,4 +202,3 @@ def test_unmatched_profiles_are_not_linked(spark, folder):
     linked_ids = {r["profile_ids"] for r in c.enriched_exact.collect() if r["profile_ids"]}
     unmatched = {r["journal_ids"] for r in linked.unmatched_ranking_profiles(spark, folder).collect()}
     assert not (unmatched & linked_ids)
-    assert linking is not None
