@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodica.functions import missing
+from periodica.functions import combine_ids, is_issn_list, missing
 from periodica.operators.cleaning import clean_journals
 
 # The text columns of a directory dump that the profiles cover.
@@ -123,3 +123,23 @@ def publisher_counts(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"))
         .orderBy(F.desc("lines"), F.asc("publisher"))
     )
+
+
+def publisher_journals_per_dump(lines: DataFrame) -> DataFrame:
+    """Per dump and publisher: its lines and its distinct journals with valid ids.
+
+    Publishers are exact texts; missing values are left out. Following a publisher
+    over the dumps shows renames (one name fading as another grows) and growth. The
+    distinct count is aggregated per (dump, publisher, id string) first, so a
+    publisher holding a large share of the lines is combined map-side.
+    """
+    ids = combine_ids("issn", "eissn")
+    valid_ids = F.when(F.coalesce(is_issn_list(ids), F.lit(False)), ids)
+    return (
+        lines.filter(~missing("publisher"))
+        .groupBy("feed", "publisher")
+        .agg(
+            F.count("*").alias("lines"),
+            F.countDistinct(valid_ids).alias("journals"),
+        )
+    )

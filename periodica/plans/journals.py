@@ -333,6 +333,21 @@ def publisher_counts(spark: SparkSession, folder: str, feed: str | None = None)
     return profiling.publisher_counts(_feed_lines(spark, folder, feed))
 
 
+PUBLISHER_JOURNALS_PER_DUMP_SQL = f"""
+WITH c AS ({CLEAN_JOURNALS_SQL})
+SELECT j.feed, j.publisher, count(*) AS lines,
+       count(DISTINCT CASE WHEN c.ids_valid THEN c.journal_ids END) AS journals
+FROM journal_rows j JOIN c ON c.line_id = j.line_id
+WHERE j.publisher IS NOT NULL AND j.publisher NOT IN {MISSING_LIST}
+GROUP BY j.feed, j.publisher
+"""
+
+
+def publisher_journals_per_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump and publisher: lines and distinct valid journals, over all dumps."""
+    return profiling.publisher_journals_per_dump(Tables(spark, folder).journal_rows)
+
+
 def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of all dumps with sketched distinct counts."""
     return profiling.approx_profile_columns(Tables(spark, folder).journal_rows)

@@ -22,6 +22,7 @@ PAIRS = [
     (journals, "journals_with_seal", "JOURNALS_WITH_SEAL_SQL"),
     (journals, "journal_attribute_history", "JOURNAL_ATTRIBUTE_HISTORY_SQL"),
     (journals, "dump_changes", "DUMP_CHANGES_SQL"),
+    (journals, "publisher_journals_per_dump", "PUBLISHER_JOURNALS_PER_DUMP_SQL"),
     (journals, "repeated_journal_lines", "REPEATED_JOURNAL_LINES_SQL"),
     (journals, "profile_journal_feed", "PROFILE_JOURNAL_FEED_SQL"),
     (journals, "journals_with_exact_title", "JOURNALS_WITH_EXACT_TITLE_SQL"),
