@@ -224,20 +224,6 @@ def dump_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.dump_changes(c.clean, c.tables.feeds)
 
 
-VALIDATE_JOURNAL_ROWS_SQL = f"""
-WITH c AS ({CLEAN_JOURNALS_SQL})
-SELECT line_id, feed, len(reasons) = 0 AS valid, reasons
-FROM (
-  SELECT line_id, feed, list_filter([
-    CASE WHEN NOT ids_valid THEN 'bad_ids' END,
-    CASE WHEN {strip_sql("title")} = '' THEN 'empty_title' END,
-    CASE WHEN len(list_filter(languages, lambda x: x <> '')) = 0 THEN 'empty_languages' END,
-    CASE WHEN {strip_sql("license")} = '' THEN 'empty_license' END
-  ], lambda r: r IS NOT NULL) AS reasons
-  FROM c
-)
-"""
-
 REPEATED_JOURNAL_LINES_SQL = """
 SELECT line_id, feed, first_line_id FROM (
   SELECT line_id, feed,
