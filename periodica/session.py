@@ -9,7 +9,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC timestamps and AQE, which
 # coalesces small shuffle partitions and splits skewed join partitions at run time.
@@ -68,3 +68,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Cuts the lineage: later steps, also after losing an executor, read the files.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
