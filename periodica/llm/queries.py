@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodica.llm import language, lengths, mixing, near_duplicates, packing, token_files
+from periodica.llm import language, lengths, mixing, near_duplicates, packing, repeats, token_files
 from periodica.session import new_work_dir, written
 
 END_OF_TEXT = 2
@@ -70,3 +70,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of two-word shingles overlap by 80 % or more."""
     found = near_duplicates.near_duplicates(read(spark, folder, "documents"), width=2, threshold=80)
     return found.drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that repeat anywhere."""
+    return repeats.repeat_digests(read(spark, folder, "documents"), 400)

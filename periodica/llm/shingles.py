@@ -18,6 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _random = np.random.default_rng(7)
 _VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = _VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[32, *range(9, 14)]] = True
@@ -32,6 +33,17 @@ def _grow(n: int) -> None:
             _powers[k] = np.cumprod(steps, dtype=np.uint64)
 
 
+def running_sums(data: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` reads the hash of any span of the bytes."""
+    _grow(len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * _powers[0][: len(data)], dtype=np.uint64)])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end; equal bytes have equal hashes."""
+    return mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """A strong one-to-one mix of 64-bit values."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -63,7 +75,6 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.nd
     A text with fewer than ``width`` words has its whole word sequence as one shingle; a
     text without words has none.
     """
-    _grow(len(data) + 1)
     word = ~_WHITE[data]
     inner = bounds[1:-1][bounds[1:-1] < len(data)]
     before = np.concatenate([[False], word[:-1]]) if len(data) else word
@@ -71,8 +82,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.nd
     after = np.concatenate([word[1:], [False]]) if len(data) else word
     after[inner - 1] = False
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * _powers[0][: len(data)], dtype=np.uint64)])
-    words = mixed((sums[ends] - sums[starts]) * _powers[1][starts])
+    words = span_hashes(running_sums(data, _VALUES), starts, ends)
     cuts = np.searchsorted(starts, bounds)
     rolled = words.copy()
     for k in range(1, width):
