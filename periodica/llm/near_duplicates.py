@@ -194,3 +194,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     return labelled.select(
         "doc_id", "text_hash", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
+    """One document of each group of near duplicates; columns as in ``docs``.
+
+    The document with the smallest id stays, once if its row is repeated.
+    """
+    found = near_duplicates(docs, width, threshold)
+    dropped = found.filter("not kept").select(F.xxhash64("doc_id", "text_hash").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"))
+    same = Window.partitionBy("key").orderBy("key")
+    left = rows.join(dropped, "key", "left_anti").withColumn("copy", F.row_number().over(same))
+    return left.filter("copy = 1").select("row.*")

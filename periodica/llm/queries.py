@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodica.llm import language, lengths, mixing, near_duplicates, packing, repeats, token_files
+from periodica.llm import language, lengths, mixing, near_duplicates, packing, repeats, token_files, top_k, vector_duplicates
 from periodica.session import new_work_dir, written
 
 END_OF_TEXT = 2
@@ -75,3 +75,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that repeat anywhere."""
     return repeats.repeat_digests(read(spark, folder, "documents"), 400)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors linked by a cosine of 0.9 or more."""
+    return vector_duplicates.near_duplicate_vectors(read(spark, folder, "embeddings"), 0.9)

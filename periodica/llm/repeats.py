@@ -275,7 +275,8 @@ def repeat_digests(docs: DataFrame, length: int = 400) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """The documents without their repeated passages; columns as in ``docs``.
 
-    A character goes only if all its bytes are repeated. Null texts stay null.
+    A character goes only if all its bytes are repeated. Documents of which nothing is left
+    are dropped; null and empty texts stay as they are.
     """
 
     def remove(texts: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -293,4 +294,5 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     cleaned = _with_stretches(docs, length).withColumn(
         "rest", F.when(F.col("stretches").isNull(), F.col("row.text")).otherwise(rest("row.text", "stretches"))
     )
-    return cleaned.select(*[F.col("rest").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+    left = cleaned.filter("stretches is null or rest != ''")
+    return left.select(*[F.col("rest").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
