@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodica.llm.tokens import encoder
+from periodica.session import written
 
 # Lengths are summed in blocks of this many, so no window holds all lengths.
 BLOCK = 1024
@@ -49,7 +50,7 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     Between two listed limits the truncated total grows linearly, by the number of
     longer documents a token. An empty histogram gives no rows.
     """
-    h = histogram.select("n_tokens", "n_docs", (F.col("n_tokens") * F.col("n_docs")).alias("tokens"), F.floor(F.col("n_tokens") / BLOCK).alias("block"))
+    h = written(histogram, "lengths").select("n_tokens", "n_docs", (F.col("n_tokens") * F.col("n_docs")).alias("tokens"), F.floor(F.col("n_tokens") / BLOCK).alias("block"))
     blocks = h.groupBy("block").agg(F.sum("n_docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

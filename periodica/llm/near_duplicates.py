@@ -8,13 +8,15 @@ similarity of 0.8, a pair that shares no table has a chance of 4 in 10,000, at 0
 in 10 million. Every candidate is confirmed on the full shingle sets.
 
 Documents with equal sets are one class, so exact copies cost one comparison in all. In
-a table's bucket, members are first compared with two of them; only members that are not
-yet connected are then compared with each other. This finds the same components as
-comparing all pairs.
+a table's bucket, members are first compared with one or two of them; only members that
+are not yet connected are then compared with each other, which finds the same components
+as comparing all pairs. Before the full sets are fetched, pairs far below the threshold
+are put aside by a sketch of 256 one-bit MinHashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,24 +31,33 @@ from periodica.session import written
 SIDE_KEYS = 12
 HASHES_PER_KEY = 3
 
+SKETCH_BITS = 256
+# How many standard deviations below its expected agreement a pair's sketch may fall.
+SKETCH_SLACK = 4.5
+
 _random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 1 << 31, 2 * SIDE_KEYS * HASHES_PER_KEY, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_N_KEY_HASHES = 2 * SIDE_KEYS * HASHES_PER_KEY
+_FACTORS = _random.integers(0, 1 << 31, _N_KEY_HASHES + SKETCH_BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, len(_FACTORS), dtype=np.uint32)
 
 
-def side_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Left and right keys of non-empty sets, one row each."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right keys, and sketches, of non-empty sets: one row each."""
     flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     keys = np.zeros((len(sets), 2 * SIDE_KEYS), dtype=np.uint64)
+    bits = np.zeros((len(sets), SKETCH_BITS), dtype=np.uint8)
     for k, (factor, shift) in enumerate(zip(_FACTORS, _SHIFTS)):
         least = np.minimum.reduceat((flat ^ shift) * factor, starts)
-        keys[:, k // HASHES_PER_KEY] = mixed(keys[:, k // HASHES_PER_KEY] * np.uint64(3) + least + np.uint64(1))
-    return (keys >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        if k < _N_KEY_HASHES:
+            keys[:, k // HASHES_PER_KEY] = mixed(keys[:, k // HASHES_PER_KEY] * np.uint64(3) + least + np.uint64(1))
+        else:
+            bits[:, k - _N_KEY_HASHES] = mixed(least.astype(np.uint64)) & np.uint64(1)
+    return (keys >> np.uint64(32)).astype(np.uint32).view(np.int32), np.packbits(bits, axis=1).view(np.int64)
 
 
 def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, class, left, right``: one row per document.
+    """``doc_id, text_hash, n_shingles, class, left, right, sketch``: one row per document.
 
     ``class`` stands for the set itself (null without shingles): documents with equal
     sets have equal classes.
@@ -57,13 +68,13 @@ def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
             for first, data, bounds in text_runs(batch.column(2)):
                 sets = shingle_sets(data, bounds, width)
                 held = [s for s in sets if len(s)]
-                keys = side_keys(held) if held else np.zeros((0, 2 * SIDE_KEYS), np.int32)
+                keys, sketches = signatures(held) if held else (np.zeros((0, 2 * SIDE_KEYS), np.int32), np.zeros((0, 4), np.int64))
                 at = np.cumsum([bool(len(s)) for s in sets]) - 1
                 rows = pa.array([int(i) if len(s) else None for i, s in zip(at, sets)], pa.int32())
-                side = [
-                    pa.FixedSizeListArray.from_arrays(pa.array(part.ravel()), SIDE_KEYS).cast(pa.list_(pa.int32())).take(rows)
-                    for part in (keys[:, :SIDE_KEYS], keys[:, SIDE_KEYS:])
-                ]
+                side = []
+                for part in (keys[:, :SIDE_KEYS], keys[:, SIDE_KEYS:], sketches):
+                    lists = pa.FixedSizeListArray.from_arrays(pa.array(part.ravel()), part.shape[1])
+                    side.append(lists.cast(pa.list_(lists.type.value_type)).take(rows))
                 own = batch.slice(first, len(sets))
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -73,10 +84,10 @@ def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
                         pa.array(set_ids(held)).take(rows),
                         *side,
                     ],
-                    ["doc_id", "text_hash", "n_shingles", "class", "left", "right"],
+                    ["doc_id", "text_hash", "n_shingles", "class", "left", "right", "sketch"],
                 )
 
-    schema = "doc_id long, text_hash long, n_shingles long, class long, left array<int>, right array<int>"
+    schema = "doc_id long, text_hash long, n_shingles long, class long, left array<int>, right array<int>, sketch array<long>"
     return docs.select("doc_id", "text_hash", "text").mapInArrow(sign, schema)
 
 
@@ -121,6 +132,41 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return with_sets.select("u", "v", "of_u", "of_v").mapInArrow(similar, "u long, v long")
 
 
+def likely(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
+    """The distinct pairs ``u, v`` whose sizes and sketches allow the threshold."""
+    expected = (1 + threshold / 100) / 2
+    agreeing = SKETCH_BITS * expected - SKETCH_SLACK * math.sqrt(SKETCH_BITS * expected * (1 - expected))
+    a, b = (classes.select("class", "n_shingles", "sketch").alias(x) for x in "ab")
+    apart = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    m, n = F.col("a.n_shingles"), F.col("b.n_shingles")
+    able = (100 * F.least(m, n) >= threshold * F.greatest(m, n)) & (apart <= SKETCH_BITS - agreeing)
+    known = pairs.filter("u != v").distinct().join(a, F.col("u") == F.col("a.class"))
+    return known.join(b, (F.col("v") == F.col("b.class")) & able).select("u", "v")
+
+
+def _placed(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    placed = groups.filter("members > 2").join(joined, F.col("class") == F.col("node"), "left").select(
+        "bucket", "class", "first", "last", F.coalesce("component", "class").alias("component")
+    )
+    ends = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(ends.filter("low < high").select("bucket"), "bucket")
+
+
+def _with_ends(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Every unconnected member of a bucket with the bucket's first and last."""
+    pairs = _placed(groups, joined).select(F.explode(F.array("first", "last")).alias("u"), F.col("class").alias("v"), "component")
+    other = joined.select(F.col("node").alias("u"), F.col("component").alias("of_u"))
+    return pairs.distinct().join(other, "u", "left").filter(F.coalesce("of_u", "u") != F.col("component")).select("u", "v")
+
+
+def _all_apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """All pairs of a bucket that no link connects."""
+    a, b = (_placed(groups, joined).alias(x) for x in "ab")
+    apart = (F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """Component of every document: ``doc_id, text_hash, n_shingles, component_id, kept``.
 
@@ -139,12 +185,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
             F.min(F.struct("doc_id", "text_hash")).alias("held_by"),
             F.first("left").alias("left"),
             F.first("right").alias("right"),
+            F.first("sketch").alias("sketch"),
         ),
         "classes",
     )
     groups = written(bucket_groups(classes), "buckets")
-    close = lambda m, n: 100 * F.least(m, n) >= threshold * F.greatest(m, n)
-
     # The sets of all classes with company, from their texts.
     needed = groups.select("class").distinct().join(classes.select("class", "held_by"), "class")
     found = rows.join(
@@ -161,28 +206,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 
     sets = written(found.mapInArrow(full_sets, "class long, shingles binary").dropDuplicates(["class"]), "sets")
 
-    sizes = classes.select(F.col("class").alias("u"), F.col("n_shingles").alias("n_u"))
-    leaders = groups.select(F.explode(F.array("first", "last")).alias("u"), F.col("class").alias("v"), "n_shingles")
-    led = leaders.filter("u != v").distinct().join(sizes, "u").filter(close("n_shingles", "n_u"))
-    links = written(confirmed(led.select("u", "v"), sets, threshold), "links")
+    # Each member against one member of its buckets, then against two of every bucket,
+    # then all that no link connects yet against each other.
+    member = F.col("class").alias("v")
+    leaders = groups.groupBy("class").agg(F.min("first").alias("u")).select("u", member)
+    links = written(confirmed(likely(leaders, classes, threshold), sets, threshold), "links")
     joined = connected_components(links)
-
-    # Members of one bucket that no link connects yet are compared with each other.
-    placed = groups.filter("members > 2").join(joined, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
-    )
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    a, b = (placed.join(open_buckets.select("bucket"), "bucket").alias(x) for x in "ab")
-    apart = a.join(
-        b,
-        (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.class") < F.col("b.class"))
-        & (F.col("a.component") != F.col("b.component"))
-        & close("a.n_shingles", "b.n_shingles"),
-    ).select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
-    more = written(confirmed(apart.distinct(), sets, threshold), "links")
-    if not more.isEmpty():
-        joined = connected_components(links.unionByName(more))
+    for step in (_with_ends, _all_apart):
+        more = confirmed(likely(step(groups, joined), classes, threshold), sets, threshold)
+        more = written(more, "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = connected_components(links)
 
     members = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")

@@ -3,9 +3,9 @@
 A byte is repeated if a string of ``length`` bytes that covers it also starts at another
 place of any text. The search goes in three steps:
 
-1. Anchors. In every ``length`` bytes, the 32-byte string with the smallest hash is an
-   anchor. Equal strings have equal anchors, so only surroundings of anchors that occur
-   more than once can hold repeats; this is a small part of the corpus.
+1. Anchors. In every ``length`` bytes, the string of five eighths of that length with the
+   smallest hash is an anchor. Equal strings have equal anchors, so only surroundings of
+   anchors that occur more than once can hold repeats.
 2. Surroundings that are equal as a whole are repeated as a whole, and one of them
    represents all. This takes care of copied documents.
 3. The different surroundings of an anchor are sorted into a suffix array; neighbours
@@ -31,7 +31,6 @@ from periodica.llm.shingles import BYTE_VALUES, mixed, running_sums, span_hashes
 from periodica.llm.suffix_arrays import END, repeated_starts
 from periodica.session import written
 
-ANCHOR = 32
 # Different surroundings of one anchor that are sorted together at most.
 SORTED_TOGETHER = 400
 SYMBOLS_AT_ONCE = 400_000
@@ -39,6 +38,11 @@ SYMBOLS_AT_ONCE = 400_000
 SPANS = "key long, single boolean, text_hash long, start long, before int, low int, high int, bytes binary"
 
 
+def anchor_length(length: int) -> int:
+    """Long anchors are rarely shared by chance, short ones are fewer."""
+    return max(1, length * 5 // 8)
+
+
 def _sliding(values: np.ndarray, width: int, smaller: bool) -> np.ndarray:
     """Smallest (or largest) of every ``width`` neighbours, from running extremes of blocks."""
     of = np.minimum if smaller else np.maximum
@@ -53,11 +57,12 @@ def _sliding(values: np.ndarray, width: int, smaller: bool) -> np.ndarray:
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor positions in a run of texts, their hashes, and the run's running sums."""
     sums = running_sums(data, BYTE_VALUES)
-    width = length - ANCHOR + 1
+    size = anchor_length(length)
+    width = length - size + 1
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), sums
-    at = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(sums, at, at + ANCHOR) | np.uint64(1)
+    at = np.arange(len(data) - size + 1)
+    hashes = span_hashes(sums, at, at + size) | np.uint64(1)
     least = _sliding(hashes, width, smaller=True)
     ends = np.repeat(bounds[1:], np.diff(bounds))[: len(least)]
     least[ends < at[: len(least)] + length] = 0  # no string goes beyond its text
@@ -72,7 +77,7 @@ def _anchor_rows(rows: DataFrame, length: int) -> DataFrame:
             for first, data, bounds in text_runs(batch.column(2)):
                 at, hashes, sums = anchors(data, bounds, length)
                 text = np.searchsorted(bounds, at, side="right") - 1
-                starts = np.maximum(bounds[text], at - (length - ANCHOR))
+                starts = np.maximum(bounds[text], at - length + anchor_length(length))
                 ends = np.minimum(bounds[text + 1], at + length)
                 around = mixed(span_hashes(sums, starts, ends) + (at - starts).astype(np.uint64))
                 own = pa.array(text + first)
@@ -103,7 +108,7 @@ def _cut_spans(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 found = spans.as_py()
                 columns = {k: [s[k] for s in found] for k in ("key", "single", "start", "before")}
                 columns["text_hash"] = [text_hash.as_py()] * len(found)
-                columns["low"], columns["high"] = [0] * len(found), [length - ANCHOR] * len(found)
+                columns["low"], columns["high"] = [0] * len(found), [length - anchor_length(length)] * len(found)
                 columns["bytes"] = [raw[s["start"] : s["start"] + s["size"]] for s in found]
                 yield pa.RecordBatch.from_pydict(columns, schema=schema)
 

@@ -18,8 +18,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Words kept per worker; beyond this the memory starts afresh (it only saves time).
-KEPT_WORDS = 700_000
+# Words, and other strings between blanks, kept per worker; beyond this the memory
+# starts afresh (it only saves time).
+KEPT_WORDS = 1_000_000
+KEPT_MIXED = 150_000
+TEXTS_AT_ONCE = 300
 WORDS_AT_ONCE = 5_000
 
 _words_of = regex.compile(SPLIT_PATTERN).findall
@@ -27,6 +30,13 @@ _unsafe_blank = re.compile(r"\s (?:\s|\Z)").search
 _cut_at_blanks = re.compile(r"(?= \S)").split
 
 
+def _units(text: str) -> list[str]:
+    """The text cut at blanks where the split pattern cuts as well."""
+    if "\0" in text or _unsafe_blank(text):
+        return _cut_at_blanks(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
 class Encoder:
     """Encodes texts to ids, held as little-endian unsigned 32-bit integers.
 
@@ -40,6 +50,7 @@ class Encoder:
         self.tokenizer.decoder = whole.decoder
         self.size = whole.get_vocab_size()
         self.words: dict[str, bytes] = {}
+        self.mixed: list[str] = []
 
     def _encode_words(self, words: list[str]) -> None:
         for i in range(0, len(words), WORDS_AT_ONCE):
@@ -50,29 +61,38 @@ class Encoder:
             cuts = (np.searchsorted(of_word, np.arange(len(part) + 1)) * 4).tolist()
             self.words.update(zip(part, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each whole text, 4 bytes an id; a null text has none."""
-        if len(self.words) > KEPT_WORDS:
+    def _known_units(self, units: set[str]) -> dict[str, bytes]:
+        """The ids of all given units, learned where they are new."""
+        if len(self.words) > KEPT_WORDS + KEPT_MIXED:
             self.words.clear()
-        cut = []
-        for t in texts:
-            if not t:
-                cut.append([])
-            elif "\0" in t or _unsafe_blank(t):
-                cut.append(_cut_at_blanks(t))
-            else:
-                cut.append(t.replace(" ", "\0 ").split("\0"))
+            self.mixed.clear()
+        if len(self.mixed) > KEPT_MIXED:
+            for u in self.mixed:
+                self.words.pop(u, None)
+            self.mixed.clear()
         known = self.words
-        units: set[str] = set()
-        units.update(*cut)
         missing = [u for u in units if u not in known]
         plain = [u for u in missing if u[1:].isalpha() and u[0] == " "]
         mixed = {u: _words_of(u) for u in set(missing).difference(plain)}
         new = set(plain)
         new.update(*mixed.values())
         self._encode_words([w for w in new if w not in known])
-        known.update([(u, b"".join([known[w] for w in words])) for u, words in mixed.items()])
-        return [b"".join([known[u] for u in units]) for units in cut]
+        for u, words in mixed.items():
+            if u not in known:
+                known[u] = b"".join([known[w] for w in words])
+                self.mixed.append(u)
+        return known
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        """The ids of each whole text, 4 bytes an id; a null text has none."""
+        out: list[bytes] = []
+        for a in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [_units(t) if t else [] for t in texts[a : a + TEXTS_AT_ONCE]]
+            units: set[str] = set()
+            units.update(*cut)
+            known = self._known_units(units)
+            out += [b"".join([known[u] for u in own]) for own in cut]
+        return out
 
 
 _ENCODERS: dict[str, Encoder] = {}
