@@ -1,13 +1,4 @@
-"""Connected components of ISSNs that occur together in a line or a ranking record.
-
-The components are found with the alternating large-star / small-star rounds of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): every
-round is a few aggregations and equi-joins over the edge table, the number of rounds
-grows with the logarithm of the component size, and no component is ever collected
-into one task. Each round's edges are checkpointed to the shared checkpoint folder,
-which cuts the lineage and lets a lost executor be replaced without recomputing
-earlier rounds.
-"""
+"""Connected components of ISSNs that occur together in a line or a ranking record."""
 
 from __future__ import annotations
 
@@ -15,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodica.functions import split_list, strip
-
-MAX_ROUNDS = 64
+from periodica.operators.components import connected_components
 
 
 def id_groups(clean: DataFrame, records: DataFrame) -> DataFrame:
@@ -39,56 +29,12 @@ def _star_edges(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (
-        sym.filter(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .filter(F.col("u") != F.col("v"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    to_low = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = low.select("u", F.col("m").alias("v"))
-    return to_low.unionByName(own).filter(F.col("u") != F.col("v")).select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct()
-
-
-def _unsettled(edges: DataFrame) -> int:
-    """Edges that keep the graph from being a set of stars around their minima.
-
-    Settled means: every id has at most one smaller neighbour, and that neighbour has
-    none.
-    """
-    out = edges.groupBy("u").agg(F.count("*").alias("n"))
-    many = out.filter(F.col("n") > 1).limit(1).count()
-    if many:
-        return many
-    chained = edges.join(out.select(F.col("u").alias("v")), "v", "left_semi")
-    return chained.limit(1).count()
-
-
 def issn_clusters(groups: DataFrame) -> DataFrame:
     """``issn, cluster, cluster_size``: each id with its component's smallest id."""
     nodes, edges = _star_edges(groups)
-    edges = edges.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        if _unsettled(edges) == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not settle")
-    labels = nodes.join(edges, nodes["node"] == edges["u"], "left").select(
-        F.col("node").alias("issn"), F.coalesce("v", "node").alias("cluster")
+    found = connected_components(edges)
+    labels = nodes.join(found, "node", "left").select(
+        F.col("node").alias("issn"), F.coalesce("component", "node").alias("cluster")
     )
     sizes = labels.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "cluster").select("issn", "cluster", "cluster_size")

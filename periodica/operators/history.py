@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodica.sources.tables import FEEDS_BROADCAST_ROWS, checked_broadcast
-
 VERSION_ATTRIBUTES = ["title", "languages", "publisher", "seal", "license", "apc"]
 
+# The date in the name of a recurring dump, as in directory-2026-w07.
+DATE_SUFFIX = r"-\d{4}(-w\d+)?$"
+
 
 def journal_attribute_history(clean: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per id string and version: a run of dumps with equal attributes.
@@ -19,10 +20,7 @@ def journal_attribute_history(clean: DataFrame, feeds: DataFrame) -> DataFrame:
     partitioned by id string and holds one row per dump listing it, so its size is
     bounded by the number of dumps, not by the data.
     """
-    dumps = checked_broadcast(
-        feeds.filter(F.col("kind") == "journals").select("feed", "delivered_at"),
-        FEEDS_BROADCAST_ROWS,
-    )
+    dumps = feeds.filter(F.col("kind") == "journals").select("feed", "delivered_at")
     per_feed = (
         clean.filter(F.col("ids_valid"))
         .groupBy("journal_ids", "feed")
@@ -56,19 +54,18 @@ def dump_changes(clean: DataFrame, feeds: DataFrame) -> DataFrame:
     Dumps are ordered by ``delivered_at``, then name, as in the history. Presence is
     one row per (id string, dump); added and dropped are anti joins of a dump's
     presence with its predecessor's on (id string, dump), so no dump is ever compared
-    with every other. The predecessor of each dump comes from the feeds table (one row
-    per delivered file), ordered within its kind.
+    with every other. A dump's predecessor is the one before it in its own series: the
+    weekly dumps follow each other, a partner's list is never compared with them.
     """
     dumps = feeds.filter(F.col("kind") == "journals").select("kind", "feed", "delivered_at")
-    order = Window.partitionBy("kind").orderBy("delivered_at", "feed")
-    links = checked_broadcast(
+    order = Window.partitionBy(F.regexp_replace("feed", DATE_SUFFIX, "")).orderBy("delivered_at", "feed")
+    links = (
         dumps.select(
             "feed",
             "delivered_at",
             F.lag("feed").over(order).alias("previous"),
             F.lead("feed").over(order).alias("following"),
-        ),
-        FEEDS_BROADCAST_ROWS,
+        )
     )
     presence = clean.filter(F.col("ids_valid")).select("feed", "journal_ids").distinct()
     listed = presence.groupBy("feed").agg(F.count("*").alias("journals"))

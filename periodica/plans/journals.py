@@ -200,12 +200,13 @@ def journal_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.journal_attribute_history(c.clean, c.tables.feeds)
 
 
-DUMP_CHANGES_SQL = f"""
+DUMP_CHANGES_SQL = rf"""
 WITH c AS ({CLEAN_JOURNALS_SQL}),
 presence AS (SELECT DISTINCT feed, journal_ids FROM c WHERE ids_valid),
 dumps AS (
   SELECT feed, delivered_at,
-         lag(feed) OVER (ORDER BY delivered_at, feed) AS previous
+         lag(feed) OVER (PARTITION BY regexp_replace(feed, '-\d{{4}}(-w\d+)?$', '')
+                         ORDER BY delivered_at, feed) AS previous
   FROM feeds WHERE kind = 'journals'
 )
 SELECT d.feed, timezone('UTC', d.delivered_at) AS delivered_at,

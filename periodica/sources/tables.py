@@ -14,45 +14,11 @@ from pyspark.sql import functions as F
 
 from periodica.schemas import TABLE_SCHEMAS
 
-# The feeds table lists delivered files, so it stays small however large the feeds
-# are; it is broadcast only while it is below this many rows.
-FEEDS_BROADCAST_ROWS = 100_000
-
-
-# Inputs whose rows carry the heavy work, with their id column; a scan of them that
-# arrives in fewer splits than the session has cores (a single-row-group file, say)
-# is spread out first.
-SPREAD_TABLES = {"journal_rows": "line_id", "ranking_records": "record_id", "lookup_keys": "key_id"}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(path)
-    return spread(df, SPREAD_TABLES[name]) if name in SPREAD_TABLES else df
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a scan over all cores by ``key`` when it has fewer splits than cores.
-
-    A large input already arrives in many more splits than there are cores and is
-    returned unchanged, so this never adds a shuffle at scale. Hashing the id keeps
-    the spread deterministic (a retried task gets the same rows) without the sort a
-    round-robin split needs. Filters and column pruning still reach the scan.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The count runs on the (small) side itself. Above the bound the plain frame is
-    returned and the optimizer shuffles both sides instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return reader.parquet(path)
 
 
 @dataclass
@@ -86,9 +52,8 @@ class Tables:
         return self.read("search_requests")
 
     def feed_ranks(self, kind: str) -> DataFrame:
-        """``feed, source_rank`` of one kind of feed, broadcast behind a size check."""
-        ranks = self.feeds.filter(F.col("kind") == kind).select("feed", "source_rank")
-        return checked_broadcast(ranks, FEEDS_BROADCAST_ROWS)
+        """``feed, source_rank`` of one kind of feed."""
+        return self.feeds.filter(F.col("kind") == kind).select("feed", "source_rank")
 
     def first_feed(self, kind: str) -> str:
         """Name of the feed of a kind that is consulted first (smallest source_rank)."""
