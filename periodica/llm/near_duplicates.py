@@ -8,7 +8,7 @@ similarity of 0.8, a pair that shares no table has a chance of 4 in 10,000, at 0
 in 10 million. Every candidate is confirmed on the full shingle sets.
 
 Documents with equal sets are one class, so exact copies cost one comparison in all. In
-a table's bucket, members are first compared with one or two of them; only members that
+a table's bucket, members are first compared with single ones of them; only members that
 are not yet connected are then compared with each other, which finds the same components
 as comparing all pairs. Before the full sets are fetched, pairs far below the threshold
 are put aside by a sketch of 256 one-bit MinHashes.
@@ -147,17 +147,18 @@ def likely(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
 def _placed(groups: DataFrame, joined: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one component."""
     placed = groups.filter("members > 2").join(joined, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", "first", "last", F.coalesce("component", "class").alias("component")
+        "bucket", "class", F.coalesce("component", "class").alias("component")
     )
     ends = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(ends.filter("low < high").select("bucket"), "bucket")
 
 
-def _with_ends(groups: DataFrame, joined: DataFrame) -> DataFrame:
-    """Every unconnected member of a bucket with the bucket's first and last."""
-    pairs = _placed(groups, joined).select(F.explode(F.array("first", "last")).alias("u"), F.col("class").alias("v"), "component")
-    other = joined.select(F.col("node").alias("u"), F.col("component").alias("of_u"))
-    return pairs.distinct().join(other, "u", "left").filter(F.coalesce("of_u", "u") != F.col("component")).select("u", "v")
+def _with_leaders(groups: DataFrame, joined: DataFrame, seed: int) -> DataFrame:
+    """The members of each bucket that no link connects with one drawn from it."""
+    placed = _placed(groups, joined)
+    leader = F.min(F.struct(F.xxhash64(F.lit(seed), "class"), F.col("class").alias("u"), F.col("component").alias("of_u")))
+    drawn = placed.groupBy("bucket").agg(leader.alias("leader"))
+    return placed.join(drawn, "bucket").filter("component != leader.of_u").select("leader.u", F.col("class").alias("v"))
 
 
 def _all_apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
@@ -206,18 +207,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 
     sets = written(found.mapInArrow(full_sets, "class long, shingles binary").dropDuplicates(["class"]), "sets")
 
-    # Each member against one member of its buckets, then against two of every bucket,
-    # then all that no link connects yet against each other.
-    member = F.col("class").alias("v")
-    leaders = groups.groupBy("class").agg(F.min("first").alias("u")).select("u", member)
+    # Each member against one member of its buckets. Then, while that still connects many,
+    # against a newly drawn one; what is left apart is compared pair by pair.
+    leaders = groups.groupBy("class").agg(F.min("first").alias("u")).select("u", F.col("class").alias("v"))
     links = written(confirmed(likely(leaders, classes, threshold), sets, threshold), "links")
-    joined = connected_components(links)
-    for step in (_with_ends, _all_apart):
-        more = confirmed(likely(step(groups, joined), classes, threshold), sets, threshold)
-        more = written(more, "links")
-        if not more.isEmpty():
+    joined, n_links, drawn = connected_components(links), links.count(), 0
+    while True:
+        last = drawn is None
+        pairs = _all_apart(groups, joined) if last else _with_leaders(groups, joined, drawn)
+        more = written(confirmed(likely(pairs, classes, threshold), sets, threshold), "links")
+        n_more = more.count()
+        if n_more:
             links = links.unionByName(more)
-            joined = connected_components(links)
+            joined, n_links = connected_components(links), n_links + n_more
+        if last:
+            break
+        drawn = drawn + 1 if 100 * n_more > n_links else None
 
     members = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")
