@@ -8,9 +8,9 @@ similarity of 0.8, a pair that shares no table has a chance of 4 in 10,000, at 0
 in 10 million. Every candidate is confirmed on the full shingle sets.
 
 Documents with equal sets are one class, so exact copies cost one comparison in all. In
-a table's bucket, members are first compared with single ones of them; only members that
-are not yet connected are then compared with each other, which finds the same components
-as comparing all pairs. Before the full sets are fetched, pairs far below the threshold
+a table's bucket, members are first compared with the most central one of them; only
+members that are not yet connected and share rare shingles are then compared with each
+other, which finds the same components as comparing all pairs. Before the full sets are fetched, pairs far below the threshold
 are put aside by a sketch of 256 one-bit MinHashes.
 """
 
@@ -144,28 +144,65 @@ def likely(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     return known.join(b, (F.col("v") == F.col("b.class")) & able).select("u", "v")
 
 
+def bucket_leaders(groups: DataFrame) -> DataFrame:
+    """``bucket, leader``: the member that meets most others over all tables.
+
+    Edits scatter the copies of a text over many buckets; the copy nearest to all others
+    shares the most buckets with them, so most links of a group lead to it.
+    """
+    company = groups.groupBy("class").agg(F.sum("members").alias("company"))
+    return groups.join(company, "class").groupBy("bucket").agg(F.max(F.struct("company", "class")).alias("leader"))
+
+
 def _placed(groups: DataFrame, joined: DataFrame) -> DataFrame:
     """The members of buckets that hold more than one component."""
-    placed = groups.filter("members > 2").join(joined, F.col("class") == F.col("node"), "left").select(
-        "bucket", "class", F.coalesce("component", "class").alias("component")
+    placed = groups.join(joined, F.col("class") == F.col("node"), "left").select(
+        "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
     )
     ends = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(ends.filter("low < high").select("bucket"), "bucket")
 
 
-def _with_leaders(groups: DataFrame, joined: DataFrame, seed: int) -> DataFrame:
-    """The members of each bucket that no link connects with one drawn from it."""
-    placed = _placed(groups, joined)
-    leader = F.min(F.struct(F.xxhash64(F.lit(seed), "class"), F.col("class").alias("u"), F.col("component").alias("of_u")))
-    drawn = placed.groupBy("bucket").agg(leader.alias("leader"))
-    return placed.join(drawn, "bucket").filter("component != leader.of_u").select("leader.u", F.col("class").alias("v"))
+def _with_leaders(groups: DataFrame, leaders: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of a bucket's leader and each member that no link connects with it."""
+    placed = written(_placed(groups, joined).join(leaders, "bucket"), "placed")
+    own = placed.filter("class = leader.class").select("bucket", F.col("component").alias("of_leader"))
+    apart = placed.join(own, "bucket").filter("component != of_leader")
+    return apart.select(F.col("leader.class").alias("u"), F.col("class").alias("v"))
+
 
+def _sharing_rare(members: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """All pairs of ``class, n_shingles, component`` rows that could still be linked.
 
-def _all_apart(groups: DataFrame, joined: DataFrame) -> DataFrame:
-    """All pairs of a bucket that no link connects."""
-    a, b = (_placed(groups, joined).alias(x) for x in "ab")
+    Shingles are put in order from the rarest to the most common. Two sets that overlap
+    by the threshold have a first common shingle, and neither can have many before it.
+    So a set is looked up by its first shingles only, and texts that merely share a
+    common passage do not meet.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(x.as_buffer(), dtype=np.int64) for x in batch.column(3)]
+            for first in range(len(held)):
+                rows = pa.array(np.full(len(held[first]), first))
+                columns = [batch.column(k).take(rows) for k in range(3)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(held[first])], ["class", "n", "component", "shingle"])
+
+    shingles = members.join(sets, "class").select("class", "n_shingles", "component", "shingles")
+    spelled = shingles.mapInArrow(spread, "class long, n long, component long, shingle long")
+    counted = spelled.withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
+    rarest_first = Window.partitionBy("class").orderBy("holders", "shingle")
+    left = F.col("n") - F.row_number().over(rarest_first) + 1
+    looked_up = written(
+        counted.withColumn("left", left).filter((F.col("holders") > 1) & (100 * F.col("left") >= threshold * F.col("n"))),
+        "rarest",
+    )
+    a, b = (looked_up.alias(x) for x in "ab")
+    most = F.least("a.left", "b.left")
+    able = (100 + threshold) * most >= threshold * (F.col("a.n") + F.col("b.n"))
     apart = (F.col("a.class") < F.col("b.class")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & apart).select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & apart & able)
+    return met.select(F.col("a.class").alias("u"), F.col("b.class").alias("v"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
@@ -207,22 +244,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 
     sets = written(found.mapInArrow(full_sets, "class long, shingles binary").dropDuplicates(["class"]), "sets")
 
-    # Each member against one member of its buckets. Then, while that still connects many,
-    # against a newly drawn one; what is left apart is compared pair by pair.
-    leaders = groups.groupBy("class").agg(F.min("first").alias("u")).select("u", F.col("class").alias("v"))
-    links = written(confirmed(likely(leaders, classes, threshold), sets, threshold), "links")
-    joined, n_links, drawn = connected_components(links), links.count(), 0
-    while True:
-        last = drawn is None
-        pairs = _all_apart(groups, joined) if last else _with_leaders(groups, joined, drawn)
-        more = written(confirmed(likely(pairs, classes, threshold), sets, threshold), "links")
-        n_more = more.count()
-        if n_more:
-            links = links.unionByName(more)
-            joined, n_links = connected_components(links), n_links + n_more
-        if last:
-            break
-        drawn = drawn + 1 if 100 * n_more > n_links else None
+    # Each class against the best leader of its buckets, then against the leaders of all
+    # its buckets; members that are still apart meet by their rarest shingles.
+    leaders = written(bucket_leaders(groups), "leaders")
+    best = groups.join(leaders, "bucket").groupBy("class").agg(F.max("leader").alias("leader"))
+    pairs = best.select(F.col("leader.class").alias("u"), F.col("class").alias("v"))
+    links = written(confirmed(likely(pairs, classes, threshold), sets, threshold), "links")
+    joined = connected_components(links)
+    pairs = _with_leaders(groups, leaders, joined)
+    links = links.unionByName(written(confirmed(likely(pairs, classes, threshold), sets, threshold), "links"))
+    joined = connected_components(links)
+    apart = _placed(groups.filter("members > 2"), joined).select("class", "n_shingles", "component").distinct()
+    pairs = _sharing_rare(apart, sets, threshold)
+    links = links.unionByName(written(confirmed(likely(pairs, classes, threshold), sets, threshold), "links"))
+    joined = connected_components(links)
 
     members = classes.join(joined, F.col("class") == F.col("node"), "left").select(
         "class", "doc_id", F.coalesce("component", "class").alias("component")
