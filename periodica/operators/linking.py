@@ -35,7 +35,7 @@ def empty_areas() -> F.Column:
 
 def ranked_profiles(profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
     return profiles.join(ranking_ranks, "feed").select(
-        F.col("journal_ids").alias("profile_ids"), "source_rank", "categories", "areas"
+        F.col("journal_ids").alias("profile_ids"), "source_rank", "categories", "areas", "feed"
     )
 
 
@@ -47,7 +47,7 @@ def exact_links(catalogue: DataFrame, ranked: DataFrame) -> DataFrame:
     ).filter(F.col("candidate") != "")
     hits = candidates.join(ranked, candidates["candidate"] == ranked["profile_ids"])
     return hits.groupBy("journal_ids").agg(
-        F.min(F.struct("source_rank", "pos", "profile_ids", "categories", "areas")).alias("x")
+        F.min(F.struct("source_rank", "pos", "profile_ids", "categories", "areas", "feed")).alias("x")
     )
 
 
@@ -85,6 +85,15 @@ def enrich_journals(catalogue: DataFrame, profiles: DataFrame, ranking_ranks: Da
     return _attach(catalogue, exact_links(catalogue, ranked), "x")
 
 
+def enrich_journals_with_feeds(catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
+    """As ``enrich_journals``, with the feeds that supplied the journal and its profile."""
+    links = exact_links(catalogue, ranked_profiles(profiles, ranking_ranks))
+    feeds = catalogue.select("journal_ids", "feed").join(
+        links.select("journal_ids", F.col("x.feed").alias("ranking_feed")), "journal_ids", "left"
+    )
+    return _attach(catalogue, links, "x").join(feeds, "journal_ids")
+
+
 def enrich_journals_any_id(
     catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame
 ) -> DataFrame:

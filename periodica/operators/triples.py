@@ -109,3 +109,19 @@ def triples_to_journals(triples: DataFrame) -> DataFrame:
         "license",
         (F.col("apc") == "true").alias("apc"),
     )
+
+
+def triples_to_statements(triples: DataFrame) -> DataFrame:
+    """Each triple with its object as an N-Triples term and the whole statement ``line``."""
+    text = F.col("object")
+    for plain, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    quoted = F.concat(F.lit('"'), text, F.lit('"'))
+    boolean = F.lit("^^<http://www.w3.org/2001/XMLSchema#boolean>")
+    term = (
+        F.when(F.col("datatype") == "iri", F.concat(F.lit("<"), "object", F.lit(">")))
+        .when(F.col("datatype") == "boolean", F.concat(quoted, boolean))
+        .otherwise(quoted)
+    )
+    line = F.format_string("<%s> <%s> %s .", "subject", "predicate", "object")
+    return triples.select("subject", "predicate", term.alias("object")).withColumn("line", line)

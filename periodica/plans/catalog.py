@@ -19,13 +19,16 @@ from periodica.sources.tables import Tables
 
 
 class Catalog:
-    """Journal and ranking feeds of one folder, linked with ``link`` (exact or any_id)."""
+    """Journal and ranking feeds of one folder, linked with ``link`` (exact or any_id).
 
-    def __init__(self, spark: SparkSession, folder: str, link: str = "exact"):
+    ``folder`` may also be a ``Tables`` object, such as ``GivenTables`` of DataFrames.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | Tables, link: str = "exact"):
         if link not in ("exact", "any_id"):
             raise ValueError("link must be 'exact' or 'any_id'")
         self.spark = spark
-        self.tables = Tables(spark, folder)
+        self.tables = folder if isinstance(folder, Tables) else Tables(spark, folder)
         self.link = link
 
     # inputs -----------------------------------------------------------------------

@@ -66,3 +66,14 @@ class Tables:
         if row is None:
             raise ValueError(f"no feed of kind {kind!r}")
         return row["feed"]
+
+
+class GivenTables(Tables):
+    """Input tables given as DataFrames by name instead of a folder."""
+
+    def __init__(self, spark: SparkSession, **frames: DataFrame):
+        super().__init__(spark, "")
+        self.frames = frames
+
+    def read(self, name: str) -> DataFrame:
+        return self.frames[name]
