@@ -3,9 +3,12 @@
 A first neighbour graph links each vector to the nearest of those that fall on the same
 side of random planes. It is refined by comparing every vector's neighbours with each
 other. Vectors linked to the same one are at most twice the threshold's angle apart, so
-lists only hold neighbours within that angle. Edges that reach the threshold connect
-vectors to components. A list that is full of links is enlarged to all of its component,
-in blocks, so links are counted exactly however many there are.
+lists only hold neighbours within that angle. Equal vectors are one node with a count.
+
+Edges that reach the threshold connect vectors to components. A list that is full of links
+may have left out others, so all vectors with such lists are compared block against block,
+which joins components that their lists kept apart. Links are then counted between all
+vectors of a component, also in blocks, so the counts are exact however many there are.
 
 After each round, recall is measured on a fixed number of vectors that are compared with
 the whole table; further rounds with new planes follow until it reaches the target.
@@ -18,8 +21,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from periodica.llm.vectors import matrix, usable_vectors
 from periodica.operators.components import connected_components
@@ -83,21 +87,30 @@ def _local_edges(n_keys: int, floor: float) -> Callable[[Iterator[pa.RecordBatch
     return compare
 
 
-def _by_planes(units: DataFrame, bits: int, seed: int, floor: float) -> DataFrame:
-    """Edges between vectors on the same side of ``bits`` random planes, for several sets."""
+def _dealt(units: DataFrame, bits: int, seed: int) -> DataFrame:
+    """``s, code, place`` and the columns of ``units``, for several sets ``s`` of planes.
+
+    ``code`` is the side of ``bits`` random planes, ``place`` the distance from one more.
+    """
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch.column(1))
+            x = matrix(batch.column("vector"))
             planes = np.random.default_rng(seed).normal(size=(x.shape[1], PLANE_SETS, bits + 1))
             seen = np.einsum("nd,dsb->nsb", x, planes, optimize=True)
             codes = ((seen[:, :, :bits] > 0) << np.arange(bits)).sum(axis=2)
             for s in range(PLANE_SETS):
                 columns = [pa.array(np.full(len(x), s)), pa.array(codes[:, s]), pa.array(seen[:, s, bits])]
-                yield pa.RecordBatch.from_arrays([*columns, batch.column(0), batch.column(1)], ["s", "code", "place", "vec_id", "vector"])
+                yield pa.RecordBatch.from_arrays([*columns, *batch.columns], ["s", "code", "place", *batch.schema.names])
+
+    keys = StructType().add("s", "long").add("code", "long").add("place", "double")
+    return units.mapInArrow(sides, StructType([*keys, *units.schema]))
+
 
-    dealt = units.select("vec_id", "vector").mapInArrow(sides, "s long, code long, place double, vec_id long, vector array<double>")
+def _by_planes(units: DataFrame, bits: int, seed: int, floor: float) -> DataFrame:
+    """Edges between vectors on the same side of ``bits`` random planes, for several sets."""
     order = ["s", "code", "place"]
+    dealt = _dealt(units.select("vec_id", "vector"), bits, seed)
     sorted_rows = dealt.repartitionByRange(*order).sortWithinPartitions(*order).select("s", "code", "vec_id", "vector")
     return sorted_rows.mapInArrow(_local_edges(2, floor), EDGES)
 
@@ -136,24 +149,68 @@ def _recall(units: DataFrame, components: DataFrame, n: int, threshold: float) -
     return found.agg(F.avg(F.coalesce(F.col("of_u") == F.col("of_v"), F.lit(False)).cast("int"))).first()[0] or 1.0
 
 
-def _count_links(units: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """``vec_id, n_links``: links inside each component, counted block against block."""
-    sizes = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    rows = components.join(sizes, "component").join(units, F.col("node") == F.col("vec_id"))
+def _meetings(rows: DataFrame, keys: list[str], worthwhile: Column) -> DataFrame:
+    """All rows with equal keys, block against block: ``keys, i, j, asks``, other columns.
+
+    Leaves out groups for which the aggregate ``worthwhile`` does not hold.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"), worthwhile.alias("worthwhile"))
+    columns = [*keys, "i", "j", "asks", *[c for c in rows.columns if c not in keys]]
+    rows = rows.join(sizes.filter("worthwhile"), keys)
     rows = rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    columns = ["component", "i", "j", "asks", "vec_id", "vector"]
     asks = rows.withColumn("i", F.col("own")).withColumn("j", other).withColumn("asks", F.lit(True)).select(*columns)
     answers = rows.withColumn("j", F.col("own")).withColumn("i", other).withColumn("asks", F.lit(False)).select(*columns)
+    return asks.union(answers).repartition(*keys, "i", "j").sortWithinPartitions(*keys, "i", "j")
+
+
+def _bits(n: int) -> int:
+    """Planes that deal ``n`` vectors into groups of half a block."""
+    return max(1, math.ceil(math.log2(max(2, n / (BLOCK_ROWS / 2)))))
+
+
+def _links_across(lists: DataFrame, components: DataFrame, units: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """``u, v``: components with links between vectors whose lists are full of links.
+
+    Any other vector's list holds all links it was compared for.
+    """
+    full = lists.filter(F.col("cosine") >= threshold).groupBy("u").count().filter(F.col("count") >= NEIGHBOURS)
+    rows = full.join(components, F.col("u") == F.col("node")).join(units, F.col("u") == F.col("vec_id"))
+    rows = written(rows.select("vec_id", "vector", "component"), "full-lists")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in _grouped(batches, 4, None):
+            asks, of = group.column("asks").to_numpy(), group.column("component").to_numpy()
+            x = matrix(group.column("vector").combine_chunks())
+            u, v = np.nonzero((x[asks] @ x[~asks].T >= threshold) & (of[asks][:, None] < of[~asks]))
+            pairs = np.unique(np.stack([of[asks][u], of[~asks][v]], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
+
+    dealt = _dealt(rows, _bits(rows.count()), seed).drop("place")
+    several = F.min("component") < F.max("component")
+    return _meetings(dealt, ["s", "code"], several).mapInArrow(compare, "u long, v long").distinct()
+
+
+def _joined(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The components after adding edges."""
+    edges = written(edges.select("u", "v"), "joined")
+    if edges.isEmpty():
+        return components
+    return connected_components(components.select(F.col("node").alias("u"), F.col("component").alias("v")).union(edges))
+
+
+def _count_links(units: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id, n_links``: links to other nodes' vectors, all of them inside the component."""
+    rows = components.join(units, F.col("node") == F.col("vec_id")).select("component", "vec_id", "vector", "copies")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _grouped(batches, 3, None):
-            asks = group.column("asks").to_numpy()
+            asks, copies = group.column("asks").to_numpy(), group.column("copies").to_numpy()
             ids, x = group.column("vec_id").to_numpy(), matrix(group.column("vector").combine_chunks())
             linked = (x[asks] @ x[~asks].T >= threshold) & (ids[asks][:, None] != ids[~asks])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[asks]), pa.array(linked.sum(axis=1))], ["vec_id", "n_links"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[asks]), pa.array(linked @ copies[~asks])], ["vec_id", "n_links"])
 
-    met = asks.union(answers).repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
+    met = _meetings(rows, ["component"], F.lit(True))
     return met.mapInArrow(count, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
@@ -169,22 +226,32 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     units = vectors.withColumn("norm", F.sqrt(squares)).filter("norm > 0").select(
         "vec_id", F.transform("vector", lambda x: x.cast("double") / F.col("norm")).alias("vector")
     )
-    units = written(units.dropDuplicates(["vec_id"]), "units")
+    members = written(units.dropDuplicates(["vec_id"]), "vectors")
+    nodes = members.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    units = written(nodes.select("vec_id", "vector", "copies"), "units")
     n = units.count()
-    bits = max(1, math.ceil(math.log2(max(2, n / (BLOCK_ROWS / 2)))))
+    bits = _bits(n)
     floor = 2 * threshold**2 - 1
-    lists, seed = None, 0
+    lists, components, seed = None, None, 0
     while True:
         edges = _by_planes(units, bits, seed, floor)
         lists = written(_best(edges if lists is None else edges.union(lists)), "neighbours")
         lists = written(_best(_refined(lists, units, floor).union(lists)), "neighbours")
-        components = connected_components(lists.filter(F.col("cosine") >= threshold))
+        links = lists.filter(F.col("cosine") >= threshold).select("u", "v")
+        components = connected_components(links) if components is None else _joined(components, links)
+        components = _joined(components, _links_across(lists, components, units, seed, threshold))
         if _recall(units, components, n, threshold) >= TARGET_RECALL:
             break
         seed += 1
     links = _count_links(units, components, threshold)
+    of_node = units.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(links, "vec_id", "left")
+    of_node = of_node.select(
+        "vector",
+        F.coalesce("component", "vec_id").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
     found = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-    found = found.join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left").join(links, "vec_id", "left")
+    found = found.join(members.join(of_node, "vector").drop("vector"), "vec_id", "left")
     component_id = F.coalesce("component", "vec_id")
     return found.select(
         "vec_id",

@@ -280,3 +280,13 @@ def test_near_duplicate_vectors_equal_all_pairs(embeddings):
     assert all(found[i]["component_id"] == 0 for i in range(100, 160)) and found[202]["component_id"] == 1
     assert all(found[i]["kept"] and not found[i]["n_links"] for i in (1000, 1050, 1100, 1150))
     assert vector_duplicates.near_duplicate_vectors(given.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("spread", [0, 0.002])
+def test_large_groups_of_near_vectors_are_linked_with_each_other(spark, spread):
+    one, other = np.eye(16)[0], 0.95 * np.eye(16)[0] + np.sqrt(1 - 0.95**2) * np.eye(16)[1]
+    x = np.repeat([one, other], 30, axis=0) + spread * np.random.default_rng(3).normal(size=(60, 16))
+    given = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_duplicates.near_duplicate_vectors(given).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(59, 0)}
+    assert [r["vec_id"] for r in found if r["kept"]] == [0]
