@@ -10,14 +10,18 @@ may have left out others, so all vectors with such lists are compared block agai
 which joins components that their lists kept apart. Links are then counted between all
 vectors of a component, also in blocks, so the counts are exact however many there are.
 
+More planes are needed to deal out more vectors, and two near ones then meet less often; so
+sets of planes are added until a pair at the threshold meets equally often at every size.
 After each round, recall is measured on a fixed number of vectors that are compared with
-the whole table; further rounds with new planes follow until it reaches the target.
+the whole table, each counting the same however many links it has. The links they missed
+are added, and further rounds with new planes follow until recall reaches the target.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -129,24 +133,30 @@ def _refined(lists: DataFrame, units: DataFrame, floor: float) -> DataFrame:
     return joined.repartition("middle").sortWithinPartitions("middle").mapInArrow(_local_edges(1, floor), EDGES)
 
 
-def _recall(units: DataFrame, components: DataFrame, n: int, threshold: float) -> float:
-    """Share of the audited vectors' links, by comparison with all rows, inside components."""
-    audited = units.filter(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n // AUDITED))) == 0).collect()
-    if not audited:
-        return 1.0
+def _audit(units: DataFrame, components: DataFrame, n: int, seed: int, threshold: float) -> tuple[float, DataFrame]:
+    """Recall over audited vectors that have links, and the components ``u, v`` of missed links.
+
+    A vector's recall is the share of its links, by comparison with all rows, that lie
+    inside its component.
+    """
+    audited = units.filter(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(1, n // AUDITED))) == 0).collect()
     ids, asked = np.array([r["vec_id"] for r in audited]), np.array([r["vector"] for r in audited])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batches if len(ids) else ():
             own = batch.column(0).to_numpy()
             v, u = np.nonzero(matrix(batch.column(1)) @ asked.T >= threshold)
             other = own[v] != ids[u]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[u][other]), pa.array(own[v][other])], ["u", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[u][other]), pa.array(own[v][other])], ["asked", "answer"])
 
-    true = units.select("vec_id", "vector").mapInArrow(compare, "u long, v long")
-    of = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-    found = true.join(of("u"), "u", "left").join(of("v"), "v", "left")
-    return found.agg(F.avg(F.coalesce(F.col("of_u") == F.col("of_v"), F.lit(False)).cast("int"))).first()[0] or 1.0
+    found = units.select("vec_id", "vector").mapInArrow(compare, "asked long, answer long")
+    for node, component in (("asked", "u"), ("answer", "v")):
+        of = components.select(F.col("node").alias(node), F.col("component").alias(component))
+        found = found.join(of, node, "left").withColumn(component, F.coalesce(component, node))
+    found = written(found.groupBy("asked", "u", "v").count(), "audit")
+    inside = F.sum(F.when(F.col("u") == F.col("v"), F.col("count")).otherwise(0)) / F.sum("count")
+    recall = found.groupBy("asked").agg(inside.alias("recall")).agg(F.avg("recall")).first()[0]
+    return (1.0 if recall is None else recall), found.filter("u != v").select("u", "v").distinct()
 
 
 def _meetings(rows: DataFrame, keys: list[str], worthwhile: Column) -> DataFrame:
@@ -169,6 +179,13 @@ def _bits(n: int) -> int:
     return max(1, math.ceil(math.log2(max(2, n / (BLOCK_ROWS / 2)))))
 
 
+def _searches(bits: int, threshold: float) -> int:
+    """Searches after which a pair at the threshold has met with the target recall."""
+    together = (1 - math.acos(min(1.0, threshold)) / math.pi) ** bits
+    sets = math.log(1 - TARGET_RECALL) / math.log(max(1e-9, 1 - together))
+    return math.ceil(sets / PLANE_SETS)
+
+
 def _links_across(lists: DataFrame, components: DataFrame, units: DataFrame, seed: int, threshold: float) -> DataFrame:
     """``u, v``: components with links between vectors whose lists are full of links.
 
@@ -186,9 +203,12 @@ def _links_across(lists: DataFrame, components: DataFrame, units: DataFrame, see
             pairs = np.unique(np.stack([of[asks][u], of[~asks][v]], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
 
-    dealt = _dealt(rows, _bits(rows.count()), seed).drop("place")
-    several = F.min("component") < F.max("component")
-    return _meetings(dealt, ["s", "code"], several).mapInArrow(compare, "u long, v long").distinct()
+    bits, several = _bits(rows.count()), F.min("component") < F.max("component")
+    searches = [
+        _meetings(_dealt(rows, bits, seed + i).drop("place"), ["s", "code"], several).mapInArrow(compare, "u long, v long")
+        for i in range(_searches(bits, threshold))
+    ]
+    return reduce(DataFrame.union, searches).distinct()
 
 
 def _joined(components: DataFrame, edges: DataFrame) -> DataFrame:
@@ -234,13 +254,17 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     floor = 2 * threshold**2 - 1
     lists, components, seed = None, None, 0
     while True:
-        edges = _by_planes(units, bits, seed, floor)
-        lists = written(_best(edges if lists is None else edges.union(lists)), "neighbours")
+        first = seed
+        for seed in range(first, first + _searches(bits, threshold)):
+            edges = _by_planes(units, bits, seed, floor)
+            lists = written(_best(edges if lists is None else edges.union(lists)), "neighbours")
         lists = written(_best(_refined(lists, units, floor).union(lists)), "neighbours")
         links = lists.filter(F.col("cosine") >= threshold).select("u", "v")
         components = connected_components(links) if components is None else _joined(components, links)
-        components = _joined(components, _links_across(lists, components, units, seed, threshold))
-        if _recall(units, components, n, threshold) >= TARGET_RECALL:
+        components = _joined(components, _links_across(lists, components, units, first, threshold))
+        recall, missed = _audit(units, components, n, seed, threshold)
+        components = _joined(components, missed)
+        if recall >= TARGET_RECALL:
             break
         seed += 1
     links = _count_links(units, components, threshold)

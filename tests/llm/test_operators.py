@@ -290,3 +290,20 @@ def test_large_groups_of_near_vectors_are_linked_with_each_other(spark, spread):
     found = vector_duplicates.near_duplicate_vectors(given).collect()
     assert {(r["n_links"], r["component_id"]) for r in found} == {(59, 0)}
     assert [r["vec_id"] for r in found if r["kept"]] == [0]
+
+
+def test_recall_counts_each_vector_with_links_once(spark):
+    rng = np.random.default_rng(4)
+    x = np.repeat(np.eye(16)[:11], [60, *[2] * 10], axis=0) + 0.001 * rng.normal(size=(80, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    units = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    for found, recall in ((60, 60 / 80), (0, 0.0)):  # the large group is found or not, the ten pairs never
+        components = spark.createDataFrame([(i, 0) for i in range(found)], "node long, component long")
+        assert vector_duplicates._audit(units, components, 80, 0, 0.9)[0] == pytest.approx(recall)
+
+
+def test_near_vectors_meet_equally_well_at_every_size():
+    for n in (2_000, 10**5, 10**6, 10**7, 10**9):
+        bits = vector_duplicates._bits(n)
+        sets = vector_duplicates.PLANE_SETS * vector_duplicates._searches(bits, 0.9)
+        assert (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** sets <= 0.01
