@@ -1,85 +1,69 @@
 """Best-fit packing of documents into sequences of a fixed number of tokens.
 
-Packing goes up a tree. Each partition encodes its documents, cuts those longer than a
-sequence, and packs the pieces best-fit, largest first, into sequences (bins). Bins that
-are nearly full are done. The underfull ones go up as the items of the next round, where
-sixteen nodes meet and best-fit runs again, until one node is left and closes all bins.
-An underfull bin goes up opened, piece by piece, as its pieces fit into more gaps than
-the whole bin does. A node sends up a bounded number of pieces: if more are left, they
-are plenty to fit each other, and it closes its fullest bins itself. Only lengths and
-positions travel, never ids.
+Each partition encodes its documents and cuts those longer than a sequence. Pieces of
+equal length are alike for packing, so only their number per length is collected: at most
+as many numbers as a sequence has tokens, however large the table is. Best-fit, largest
+first, runs on these counts and gives places for runs of alike pieces. Each piece then
+takes the place of its rank among the pieces of its length, so the result is that of
+best-fit over the whole table, in whatever way the documents are partitioned.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodica.llm.tokens import encoder
 from periodica.session import written
 
-FAN_IN = 16
-NEARLY_FULL = 0.995
-# Pieces a node sends up at most.
-SENT_UP = 8_192
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin and offset of each length: largest first, each into the fullest bin it fits."""
-    order = np.argsort(-lengths, kind="stable")
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    free: list[list[int]] = [[] for _ in range(capacity + 1)]  # bins by free tokens
+def best_fit(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
+    """Places for ``counts`` pieces of each of the different ``lengths``.
+
+    Largest first, each into the fullest bin it fits. Returns rows of ``length, rank, bin,
+    each, offset``: from this rank on, pieces of the length go to the bins from ``bin`` on,
+    ``each`` to a bin, the first at ``offset``.
+    """
+    free: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # runs of bins by free tokens
     there = 0  # bit f: there is a bin with f free tokens
     n_bins = 0
-    for i, size in zip(order.tolist(), lengths[order].tolist()):
-        fits = there >> size
-        if fits:
-            room = size + (fits & -fits).bit_length() - 1
-            b = free[room].pop()
-            if not free[room]:
-                there ^= 1 << room
-        else:
-            room, b = capacity, n_bins
-            n_bins += 1
-        bins[i], offsets[i] = b, capacity - room
-        if room > size:
-            free[room - size].append(b)
-            there |= 1 << (room - size)
-    return bins, offsets
-
-
-def _close(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bins, offsets, and which pieces are placed for good (all in the last round)."""
-    bins, offsets = best_fit(lengths, capacity)
-    if last or not len(bins):
-        return bins, offsets, np.ones(len(bins), bool)
-    filled = np.bincount(bins, weights=lengths)
-    done = filled >= NEARLY_FULL * capacity
-    held = np.bincount(bins)
-    by_room = np.argsort(filled, kind="stable")  # emptiest first
-    sent = np.cumsum(np.where(done[by_room], 0, held[by_room]))
-    done[by_room[sent > SENT_UP]] = True
-    return bins, offsets, done[bins]
-
-
-def _merge(capacity: int, level: int, is_last: bool) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """One round's work at one node of the tree."""
-
-    def merge(key: tuple, items: pd.DataFrame) -> pd.DataFrame:
-        bins, offsets, done = _close(items["length"].to_numpy(), capacity, last=is_last)
-        ids = pd.Series((level << 56) + (int(key[0]) << 28) + bins, index=items.index, dtype="Int64")
-        return items.assign(sequence_id=ids.where(done), offset=offsets)
-
-    return merge
+    places: list[tuple[int, int, int, int, int]] = []
+    order = np.argsort(-lengths)
+    for size, count in zip(lengths[order].tolist(), counts[order].tolist()):
+        rank = 0
+        while rank < count:
+            fits = there >> size
+            if fits:
+                room = size + (fits & -fits).bit_length() - 1
+                first, n = free[room].pop()
+                if not free[room]:
+                    there ^= 1 << room
+            else:
+                room, first, n = capacity, n_bins, -(-(count - rank) // (capacity // size))
+                n_bins += n
+            # A bin stays the fullest that fits until no further piece does.
+            each = room // size
+            whole, rest = min(n, (count - rank) // each), 0
+            if whole < n:
+                rest = count - rank - whole * each
+            used = whole + (rest > 0)
+            for b, m, held in ((first, whole, each), (first + whole, used - whole, rest), (first + used, n - used, 0)):
+                if m and held:
+                    places.append((size, rank, b, held, capacity - room))
+                    rank += m * held
+                if m and room > held * size:
+                    free[room - held * size].append((b, m))
+                    there |= 1 << (room - held * size)
+    return np.array(places, np.int64).reshape(-1, 5)
 
 
 def pack_documents(
@@ -97,6 +81,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, node, end = encoder(vocabulary), TaskContext.get().partitionId(), struct.pack("<I", end_id)
+        seen = [0] * (capacity + 1)  # pieces of each length so far
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), enc.encode_all(batch.column(1).to_pylist())):
@@ -106,46 +91,42 @@ def pack_documents(
                 bounds = [0, *range(first, n + 1, capacity)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     own = ids[4 * a : 4 * b]
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(own), node, *([np.frombuffer(own, "<i4")] * with_ids)))
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(own), node, seen[b - a], *([np.frombuffer(own, "<i4")] * with_ids)))
+                    seen[b - a] += 1
             columns = [pa.array(list(c), t) for c, t in zip(zip(*rows), piece_types)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "node", *(["ids"] * with_ids)]
-    piece_types = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.list_(pa.int32())]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "node", "rank", *(["ids"] * with_ids)]
+    piece_types = [pa.int64(), pa.int32(), *[pa.int64()] * 5, pa.list_(pa.int32())]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    pieces = rows.mapInArrow(cut, PIECES + ", node long" + ", ids array<int>" * with_ids)
-    spark = docs.sparkSession
-    placed_parts: list[DataFrame] = []
-
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not len(table):
-            return
-        node = table.column("node")[0].as_py()
-        bins, offsets, done = _close(table.column("length").to_numpy(), capacity, last=False)
-        sequence = pa.array((node << 28) + bins, pa.int64(), mask=~done)
-        table = table.append_column("sequence_id", sequence).append_column("offset", pa.array(offsets))
-        yield from table.to_batches()
-
-    schema = PIECES + ", node long" + ", ids array<int>" * with_ids + ", sequence_id long, offset long"
-    packed = written(pieces.mapInArrow(pack_partition, schema), "packing")
-    wanted = [*packed.drop("node").columns]
-    level = 0
-    while True:
-        placed_parts.append(packed.filter(F.col("sequence_id").isNotNull()).select(*wanted))
-        left = packed.filter(F.col("sequence_id").isNull())
-        last_node = left.agg(F.max("node")).first()[0]
-        if last_node is None:
-            break
-        level += 1
-        is_last = last_node < FAN_IN
-
-        up = left.withColumn("node", F.floor(F.col("node") / FAN_IN))
-        packed = written(up.groupBy("node").applyInPandas(_merge(capacity, level, is_last), packed.schema), "packing")
-    out = placed_parts[0]
-    for part in placed_parts[1:]:
-        out = out.unionByName(part)
-    return out
+    schema = PIECES + ", node long, rank long" + ", ids array<int>" * with_ids
+    pieces = written(rows.mapInArrow(cut, schema), "packing")
+
+    counts = pieces.groupBy("node", "length").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("node", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # one row per length
+    plan = best_fit(np.array([r["length"] for r in totals], np.int64), np.array([r["n"] for r in totals], np.int64), capacity)
+    plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
+    # Rows of the plan before each length.
+    starts = np.searchsorted(plan[:, 0], np.arange(capacity + 2))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
+            row = np.empty(len(batch), np.int64)
+            for size in np.unique(length):
+                own = length == size
+                a, b = starts[size], starts[size + 1]
+                row[own] = a + np.searchsorted(plan[a:b, 1], rank[own], side="right") - 1
+            _, first, bins, each, offset = plan[row].T
+            sequence, nth = np.divmod(rank - first, each)
+            columns = [*[batch.column(c) for c in kept], pa.array(bins + sequence), pa.array(offset + nth * length)]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "sequence_id", "offset"])
+
+    kept = [c for c in pieces.columns if c not in ("node", "rank")]
+    ranked = pieces.join(before, ["node", "length"]).select(*kept, (F.col("rank") + F.col("before")).alias("rank"))
+    return ranked.mapInArrow(place, PIECES + ", ids array<int>" * with_ids + ", sequence_id long, offset long")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -93,6 +93,38 @@ def test_packing_places_every_token_once(docs, nothing, ids):
     assert packing.pack_documents(nothing, VOCABULARY).count() == 0
 
 
+def test_packing_fits_pieces_of_different_partitions_together(spark):
+    text = F.expr("repeat(' a', if(id < 20000, 5, 3))")  # 6 tokens in one partition, 4 in the other
+    docs = spark.range(0, 40_000, 1, 2).select(F.col("id").alias("doc_id"), text.alias("text"))
+    pieces = packing.pack_documents(docs, VOCABULARY, 10)
+    filled = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.sort_array(F.collect_list("offset")).alias("offsets"))
+    assert [tuple(r) for r in filled.groupBy("n", "offsets").count().collect()] == [(10, [0, 6], 20_000)]
+
+
+def test_packing_by_counts_equals_packing_piece_by_piece():
+    for _ in range(100):
+        sizes = sorted(RANDOM.choices(range(1, 31), k=RANDOM.randint(1, 200)), reverse=True)
+        room: list[int] = []
+        for size in sizes:
+            b = min((b for b in range(len(room)) if room[b] >= size), key=room.__getitem__, default=None)
+            if b is None:
+                room.append(30 - size)
+            else:
+                room[b] -= size
+        lengths, counts = np.unique(sizes, return_counts=True)
+        plan = packing.best_fit(lengths, counts, 30)
+        taken = [[0] * 30 for _ in room]
+        for size, count in zip(lengths, counts):
+            own = plan[plan[:, 0] == size]
+            for rank in range(count):
+                _, first, b, each, offset = own[own[:, 1] <= rank][-1]
+                sequence, nth = divmod(rank - first, each)
+                for k in range(size):
+                    taken[b + sequence][offset + nth * size + k] += 1
+        assert max(map(max, taken)) == 1
+        assert sorted(30 - sum(t) for t in taken) == sorted(room)
+
+
 def test_token_files_round_trip(spark, docs, nothing, ids):
     for given, rows in ((docs, ROWS), (nothing, [])):
         folder = new_work_dir(spark, "files") + "/ids"
