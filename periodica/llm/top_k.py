@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodica.llm.vectors import matrix, usable_vectors
+from periodica.llm.vectors import by_length, matrix, usable_vectors
 from periodica.session import written
 
 BLOCK_ROWS = 4096
@@ -63,17 +63,18 @@ def best_in_block(candidates: np.ndarray, queries: np.ndarray, k: int) -> list[t
 
 
 def _blocks(vectors: DataFrame, scale: float, rows: int) -> DataFrame:
-    """``ids, vectors``: blocks of up to ``rows`` vectors, scaled and rounded down."""
+    """``length, ids, vectors``: blocks of up to ``rows`` equally long vectors, scaled and rounded down."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for length, batch in (part for whole in batches for part in by_length(whole)):
             for a in range(0, len(batch), rows):
                 part = batch.slice(a, rows)
                 scaled = np.floor(scale * matrix(part.column(1)))
                 columns = [[part.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()], [scaled.tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["ids", "vectors"])
+                packed = [pa.array(c, pa.binary()) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array([length]), *packed], ["length", "ids", "vectors"])
 
-    return vectors.select("vec_id", "vector").mapInArrow(pack, "ids binary, vectors binary")
+    return vectors.select("vec_id", "vector").mapInArrow(pack, "length long, ids binary, vectors binary")
 
 
 def top_k(embeddings: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:
@@ -81,7 +82,7 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 5, scale: float = 25
 
     Components become ``floor(scale * x)``; the score is their inner product. Queries are
     the rows of ``embeddings`` for which ``is_query`` holds; all rows but the query's own
-    id are candidates. Ties go to the smaller id. Null ids and vectors that are null or
+    id and of the same length are candidates. Ties go to the smaller id. Null ids and vectors that are null or
     not finite take no part; repeated ids count once per different score.
     """
     vectors = usable_vectors(embeddings).filter("vec_id is not null")
@@ -89,8 +90,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 5, scale: float = 25
     groups = -(-chosen.count() // QUERY_BLOCK_ROWS)
     queries = _blocks(chosen.repartition(max(1, groups), "vec_id"), scale, 2 * QUERY_BLOCK_ROWS)
     numbered = F.monotonically_increasing_id().alias("block")
-    queries = written(queries.select(numbered, F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "queries")
-    blocks = [r["block"] for r in queries.select("block").collect()]  # block numbers, one per thousands of queries
+    queries = written(queries.select(numbered, "length", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "queries")
+    blocks = queries.select("block", "length").collect()  # block numbers, one per thousands of queries
     if not blocks:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
@@ -98,8 +99,8 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 5, scale: float = 25
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                candidates = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
-                asked = np.frombuffer(row["queries"]).reshape(len(query_ids), -1)
+                candidates = np.frombuffer(row["vectors"]).reshape(len(ids), row["length"])
+                asked = np.frombuffer(row["queries"]).reshape(len(query_ids), row["length"])
                 out: list[list[np.ndarray]] = [[], [], []]
                 for query, (rows, scores) in zip(query_ids, best_in_block(candidates, asked, min(k + 1, len(ids)))):
                     other = ids[rows] != query
@@ -109,11 +110,12 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 5, scale: float = 25
                         column.append(values)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], ["query_id", "vec_id", "score"])
 
+    asked = F.array(*[F.struct(F.lit(r["block"]).alias("block"), F.lit(r["length"]).alias("length")) for r in blocks])
     met = (
         _blocks(vectors, scale, BLOCK_ROWS)
-        .withColumn("block", F.explode(F.array(*map(F.lit, blocks))))
-        .join(queries, "block")
-        .select("ids", "vectors", "query_ids", "queries")
+        .withColumn("block", F.explode(F.filter(asked, lambda b: b["length"] == F.col("length"))["block"]))
+        .join(queries.drop("length"), "block")
+        .select("length", "ids", "vectors", "query_ids", "queries")
     )
     best = met.mapInArrow(search, "query_id long, vec_id long, score long").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from periodica.llm.vectors import matrix, usable_vectors
+from periodica.llm.vectors import by_length, matrix, usable_vectors
 from periodica.operators.components import connected_components
 from periodica.session import written
 
@@ -95,16 +95,17 @@ def _dealt(units: DataFrame, bits: int, seed: int) -> DataFrame:
     """``s, code, place`` and the columns of ``units``, for several sets ``s`` of planes.
 
     ``code`` is the side of ``bits`` random planes, ``place`` the distance from one more.
+    Vectors of different lengths have different sets.
     """
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for length, batch in (part for whole in batches for part in by_length(whole)):
             x = matrix(batch.column("vector"))
-            planes = np.random.default_rng(seed).normal(size=(x.shape[1], PLANE_SETS, bits + 1))
+            planes = np.random.default_rng(seed).normal(size=(length, PLANE_SETS, bits + 1))
             seen = np.einsum("nd,dsb->nsb", x, planes, optimize=True)
             codes = ((seen[:, :, :bits] > 0) << np.arange(bits)).sum(axis=2)
             for s in range(PLANE_SETS):
-                columns = [pa.array(np.full(len(x), s)), pa.array(codes[:, s]), pa.array(seen[:, s, bits])]
+                columns = [pa.array(np.full(len(x), length * PLANE_SETS + s)), pa.array(codes[:, s]), pa.array(seen[:, s, bits])]
                 yield pa.RecordBatch.from_arrays([*columns, *batch.columns], ["s", "code", "place", *batch.schema.names])
 
     keys = StructType().add("s", "long").add("code", "long").add("place", "double")
@@ -140,14 +141,19 @@ def _audit(units: DataFrame, components: DataFrame, n: int, seed: int, threshold
     inside its component.
     """
     audited = units.filter(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(1, n // AUDITED))) == 0).collect()
-    ids, asked = np.array([r["vec_id"] for r in audited]), np.array([r["vector"] for r in audited])
+    asked = {
+        length: (np.array([r["vec_id"] for r in own]), np.array([r["vector"] for r in own]))
+        for length in {len(r["vector"]) for r in audited}
+        if (own := [r for r in audited if len(r["vector"]) == length])
+    }
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if len(ids) else ():
-            own = batch.column(0).to_numpy()
-            v, u = np.nonzero(matrix(batch.column(1)) @ asked.T >= threshold)
-            other = own[v] != ids[u]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[u][other]), pa.array(own[v][other])], ["asked", "answer"])
+        for length, batch in (part for whole in batches for part in by_length(whole)):
+            if length in asked:
+                own, (ids, x) = batch.column(0).to_numpy(), asked[length]
+                v, u = np.nonzero(matrix(batch.column(1)) @ x.T >= threshold)
+                other = own[v] != ids[u]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[u][other]), pa.array(own[v][other])], ["asked", "answer"])
 
     found = units.select("vec_id", "vector").mapInArrow(compare, "asked long, answer long")
     for node, component in (("asked", "u"), ("answer", "v")):
@@ -238,7 +244,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9) -> Dat
     """``vec_id, n_links, component_id, kept``: one row per row of ``embeddings``.
 
     Reads ``vec_id, embedding``. Vectors with a cosine of ``threshold`` or more are
-    linked; ``component_id`` is the smallest id reachable by links. Null, zero and not
+    linked if equally long; ``component_id`` is the smallest id reachable by links. Null, zero and not
     finite vectors, and those without id, link with nothing. Ids are taken to be unique.
     """
     vectors = usable_vectors(embeddings).filter("vec_id is not null")

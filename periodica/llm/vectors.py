@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +14,21 @@ from pyspark.sql import functions as F
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector``: rows whose vector is not null and has only finite components.
 
-    Reads ``vec_id, embedding``. Vectors of another length than the longest are left out.
+    Reads ``vec_id, embedding``. Vectors can differ in length; see ``by_length``.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.filter((F.size("vector") == max(1, length)) & F.forall("vector", finite))
+    return rows.filter(F.forall("vector", finite))
+
+
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch apart by the length of their ``vector``: only equally long ones compare."""
+    lengths = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths).tolist():
+        yield length, batch.filter(pa.array(lengths == length))
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
     """One row per vector, in double precision; all vectors have the same length."""
     flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(vectors), -1) if len(vectors) else flat.reshape(0, 1)
+    return flat.reshape(len(vectors), len(flat) // len(vectors)) if len(vectors) else flat.reshape(0, 1)

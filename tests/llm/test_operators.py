@@ -339,3 +339,15 @@ def test_near_vectors_meet_equally_well_at_every_size():
         bits = vector_duplicates._bits(n)
         sets = vector_duplicates.PLANE_SETS * vector_duplicates._searches(bits, 0.9)
         assert (1 - (1 - np.arccos(0.9) / np.pi) ** bits) ** sets <= 0.01
+
+
+def test_vectors_are_compared_with_equally_long_ones(spark, embeddings):
+    rows, given = embeddings
+    longer = [(2000 + i, [1.0 + i, *[1.0] * 16], "") for i in range(2)] + [(3000, [], "")]
+    more = given.union(spark.createDataFrame(longer, given.schema))
+    is_query = F.col("vec_id") % 50 == 0
+    best = {tuple(r)[:3] for r in top_k.top_k(more, is_query).collect()}
+    assert best == {tuple(r)[:3] for r in top_k.top_k(given, is_query).collect()} | {(2000, 1, 2001)}
+    found = {r["vec_id"]: tuple(r)[1:] for r in vector_duplicates.near_duplicate_vectors(more).collect()}
+    assert found[202][1] == 1 and all(found[i][1] == 0 for i in range(100, 160))
+    assert (found[2000], found[2001], found[3000]) == ((1, 2000, True), (1, 2000, False), (0, 3000, True))
