@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodica.llm import language, lengths, mixing, near_duplicates, packing, repeats, token_files, top_k, vector_duplicates
+from periodica.llm import (
+    hard_negatives,
+    language,
+    leaks,
+    lengths,
+    lexical_search,
+    mixing,
+    near_duplicates,
+    packing,
+    repeats,
+    token_files,
+    top_k,
+    vector_duplicates,
+)
 from periodica.session import new_work_dir, written
 
 END_OF_TEXT = 2
@@ -85,3 +98,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.9 or more."""
     return vector_duplicates.near_duplicate_vectors(read(spark, folder, "embeddings"), 0.9)
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector."""
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the words of every benchmark item."""
+    return lexical_search.ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 10)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten successive words of a benchmark item."""
+    found = leaks.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )

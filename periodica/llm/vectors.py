@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
+def usable_vectors(embeddings: DataFrame, *others: str) -> DataFrame:
     """``vec_id, vector``: rows whose vector is not null and has only finite components.
 
-    Reads ``vec_id, embedding``. Vectors can differ in length; see ``by_length``.
+    Reads ``vec_id, embedding`` and keeps the columns named in ``others``. Vectors can
+    differ in length; see ``by_length``.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"), *others)
     return rows.filter(F.forall("vector", finite))
 
 
