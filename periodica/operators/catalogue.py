@@ -2,14 +2,13 @@
 
 The winning line of an id string is the one of the feed with the smallest
 ``source_rank``, then the smallest ``line_id``; its languages are those of its
-within-feed group (see ``merge_languages``). Both steps are aggregations with
-map-side partial aggregation, so a journal listed in every dump costs one small row
-per dump at the shuffle.
+within-feed group (see ``merge_languages``). Lines of other feeds are dropped first, most
+of them before the one shuffle that all steps share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodica.functions import split_list
@@ -43,13 +42,26 @@ def ranked_valid_lines(clean: DataFrame, feed_ranks: DataFrame) -> DataFrame:
     return clean.filter(F.col("ids_valid")).join(feed_ranks, "feed", "inner")
 
 
+def best_feed_only(rows: DataFrame) -> DataFrame:
+    """The rows of each id string that come from its feed of the smallest ``source_rank``.
+
+    Spark also applies the rank before the shuffle, so a task sends only the rows of the
+    best feed it has seen of an id string.
+    """
+    place = F.rank().over(Window.partitionBy("journal_ids").orderBy("source_rank"))
+    return rows.withColumn("place", place).filter(F.col("place") == 1).drop("place")
+
+
 def catalogue_groups(clean: DataFrame, feed_ranks: DataFrame) -> DataFrame:
-    """Within-feed groups of valid lines, each with its feed's ``source_rank``."""
-    return merge_language_groups(ranked_valid_lines(clean, feed_ranks), ["source_rank"])
+    """Within-feed groups of each id string's best feed, with its ``source_rank``."""
+    return merge_language_groups(best_feed_only(ranked_valid_lines(clean, feed_ranks)), ["source_rank"])
+
 
+def winners_from_groups(groups: DataFrame, *others: Column) -> DataFrame:
+    """Per id string, the group with the smallest ``(source_rank, first_line_id)``.
 
-def winners_from_groups(groups: DataFrame) -> DataFrame:
-    """Per id string, the group with the smallest ``(source_rank, first_line_id)``."""
+    ``others`` are further aggregates over the id string's groups.
+    """
     best = groups.groupBy("journal_ids").agg(
         F.min(
             F.struct(
@@ -59,7 +71,8 @@ def winners_from_groups(groups: DataFrame) -> DataFrame:
                 *[c for c in GROUP_ATTRIBUTES if c != "journal_ids"],
                 "entries",
             )
-        ).alias("w")
+        ).alias("w"),
+        *others,
     )
     return best.select(
         "journal_ids",
@@ -71,6 +84,7 @@ def winners_from_groups(groups: DataFrame) -> DataFrame:
         F.col("w.license").alias("license"),
         F.col("w.apc").alias("apc"),
         F.col("w.feed").alias("feed"),
+        *[c for c in best.columns if c not in ("journal_ids", "w")],
     )
 
 

@@ -40,18 +40,24 @@ def merge_language_groups(clean: DataFrame, extra_keys: list[str] | None = None)
 
     Returns one row per group with ``entries``: each distinct language with the
     ``(line_id, pos)`` of its first occurrence, sorted, plus ``first_line_id`` and
-    ``lines``. The first aggregation is per group *and* language, so a group's rows
-    are combined map-side and no task ever holds a whole group's lines: the state per
-    group is bounded by its number of distinct languages.
+    ``lines``.
     """
     keys = ["feed", *(extra_keys or []), *GROUP_ATTRIBUTES]
     # A line's list is de-duplicated first (keeping first occurrences, so positions
-    # keep their order); each language then occurs once per line, and its first
-    # occurrence in the group is the smallest line id with that line's position.
-    # Both are plain numeric aggregates, which run as hash aggregation.
-    parts = clean.select(
-        *keys, "line_id", F.posexplode(F.array_distinct("languages")).alias("pos", "language")
-    )
+    # keep their order); each language then occurs once per line.
+    parts = clean.select(*keys, "line_id", F.posexplode(F.array_distinct("languages")).alias("pos", "language"))
+    return first_languages(parts, keys)
+
+
+def first_languages(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, its languages by first occurrence, from rows of ``line_id, pos, language``.
+
+    The first aggregation is per group *and* language, so a group's rows are combined
+    before any shuffle and no task ever holds a whole group's lines: the state per group
+    is bounded by its number of distinct languages. A language's first occurrence is the
+    smallest line id with that line's position: plain numeric aggregates, which run as
+    hash aggregation.
+    """
     per_language = parts.groupBy(*keys, "language").agg(
         F.min("line_id").alias("first_line"),
         F.min_by("pos", "line_id").alias("first_pos"),

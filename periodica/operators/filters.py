@@ -1,7 +1,8 @@
 """Searches over the catalogue and over the classification tables.
 
 Catalogue searches run on the merged catalogue, so each journal is tested on its
-winning attributes. All tests are column expressions: Catalyst evaluates them right
+winning attributes. Searches over assignments filter first and remove duplicates last, so
+they take rows of redelivered records as well. All tests are column expressions: Catalyst evaluates them right
 after the scan, inside whole-stage codegen.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodica.functions import contains_any, lowered_terms, matches_any_like, stripped_terms
@@ -59,11 +60,6 @@ def assignments_by_value(flat: DataFrame, column: str, value: str) -> DataFrame:
     )
 
 
-def _names_frame(spark: SparkSession, names: list[str]) -> DataFrame:
-    """A small frame of parameter names; its size is that of the parameter list."""
-    return F.broadcast(spark.createDataFrame([(n,) for n in names], "name_key string"))
-
-
 def categories_with_quartile(
     flat: DataFrame, categories: DataFrame, quartiles: Iterable[str] | None
 ) -> DataFrame:
@@ -89,32 +85,26 @@ def category_area_pairs_by_category(flat: DataFrame, patterns: Iterable[str] | N
     return flat.filter(matches_any_like("category", patterns)).select("area", "category").distinct()
 
 
-def categories_in_areas(
-    spark: SparkSession, flat: DataFrame, categories: DataFrame, areas: Iterable[str] | None
-) -> DataFrame:
+def categories_in_areas(flat: DataFrame, categories: DataFrame, areas: Iterable[str] | None) -> DataFrame:
     """Catalogue categories that occur in a row with one of the named areas."""
     names = lowered_terms(areas)
     if not names:
         return categories
     hits = (
-        flat.join(_names_frame(spark, names), F.lower(flat["area"]) == F.col("name_key"), "left_semi")
+        flat.filter(F.lower("area").isin(*names))
         .select(F.lower("category").alias("name_key"))
         .distinct()
     )
     return categories.join(hits, F.lower(categories["category"]) == hits["name_key"], "left_semi")
 
 
-def areas_of_categories(
-    spark: SparkSession, flat: DataFrame, areas: DataFrame, categories: Iterable[str] | None
-) -> DataFrame:
+def areas_of_categories(flat: DataFrame, areas: DataFrame, categories: Iterable[str] | None) -> DataFrame:
     """Catalogue areas that occur in a row with one of the named categories."""
     names = lowered_terms(categories)
     if not names:
         return areas
     hits = (
-        flat.join(
-            _names_frame(spark, names), F.lower(flat["category"]) == F.col("name_key"), "left_semi"
-        )
+        flat.filter(F.lower("category").isin(*names))
         .select(F.lower("area").alias("name_key"))
         .distinct()
     )

@@ -8,8 +8,8 @@ Both rules are equi-joins on exploded id tokens, never a theta join:
 - any id: profiles sharing at least one stripped id with the journal; exact links are
   kept, other journals take the smallest ``source_rank``, then the smallest id string.
 
-The best hit per journal is an aggregation keyed by ``journal_ids``, so it arrives
-partitioned like the catalogue and joins back to it without another shuffle.
+A journal's own columns travel with its candidates, so one join and one aggregation give
+the journals with their links, and the catalogue is computed once.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from periodica.schemas import PROFILE_CATEGORIES
 
 ENRICHED_COLUMNS = [*JOURNAL_COLUMNS, "categories", "areas", "profile_ids"]
 
+# What a journal takes over from its profile.
+PROFILE = ["profile_ids", "categories", "areas"]
 
 
 def empty_categories() -> F.Column:
@@ -33,116 +35,85 @@ def empty_areas() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def ranked_profiles(profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
-    return profiles.join(ranking_ranks, "feed").select(
-        F.col("journal_ids").alias("profile_ids"), "source_rank", "categories", "areas", "feed"
-    )
-
-
-def exact_links(catalogue: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``journal_ids`` and the chosen profile struct ``x`` of each linked journal."""
-    candidates = catalogue.select(
-        "journal_ids",
-        F.posexplode(F.concat(F.array("journal_ids"), "ids")).alias("pos", "candidate"),
-    ).filter(F.col("candidate") != "")
-    hits = candidates.join(ranked, candidates["candidate"] == ranked["profile_ids"])
-    return hits.groupBy("journal_ids").agg(
-        F.min(F.struct("source_rank", "pos", "profile_ids", "categories", "areas", "feed")).alias("x")
-    )
-
-
-def shared_id_links(catalogue: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``journal_ids`` and the best profile ``y`` sharing any stripped id exactly."""
-    journal_tokens = catalogue.select(
-        "journal_ids", F.explode(F.array_distinct("ids")).alias("token")
-    ).filter(F.col("token") != "")
-    profile_tokens = ranked.select(
-        "profile_ids",
-        "source_rank",
-        "categories",
-        "areas",
-        F.explode(F.array_distinct(split_list("profile_ids"))).alias("token"),
-    ).filter(F.col("token") != "")
-    hits = journal_tokens.join(profile_tokens, "token")
-    return hits.groupBy("journal_ids").agg(
-        F.min(F.struct("source_rank", "profile_ids", "categories", "areas")).alias("y")
+def linked_journals(
+    catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame, shared: bool = False
+) -> DataFrame:
+    """Every catalogue journal with its chosen profile ``exact`` (null without one).
+
+    With ``shared``, ``any_id`` is the best profile that has any id of the journal. Both
+    are structs of ``source_rank, profile_ids, categories, areas, feed`` and others.
+    """
+    whole, ids = F.array("profile_ids"), split_list("profile_ids")
+    ranked = profiles.withColumnRenamed("journal_ids", "profile_ids").join(ranking_ranks, "feed").select(
+        F.struct("source_rank", "profile_ids", "categories", "areas", "feed").alias("p"),
+        F.explode(F.array_distinct(F.concat(whole, ids)) if shared else whole).alias("candidate"),
     )
+    own = [c for c in catalogue.columns if c != "journal_ids"]
+    candidates = catalogue.select("*", F.posexplode(F.concat(F.array("journal_ids"), "ids")).alias("pos", "candidate"))
+    hits = candidates.join(ranked, "candidate", "left")
+    links = [
+        F.min(
+            F.when(
+                F.col("candidate") == F.col("p.profile_ids"),
+                F.struct("p.source_rank", "pos", "p.profile_ids", "p.categories", "p.areas", "p.feed"),
+            )
+        ).alias("exact")
+    ]
+    if shared:
+        has_id = (F.col("pos") > 0) & F.array_contains(split_list("p.profile_ids"), F.col("candidate"))
+        links.append(F.min(F.when(has_id, F.col("p"))).alias("any_id"))
+    return hits.groupBy("journal_ids").agg(*[F.first(c).alias(c) for c in own], *links)
 
 
-def _attach(catalogue: DataFrame, links: DataFrame, field: str) -> DataFrame:
-    joined = catalogue.join(links, "journal_ids", "left")
-    return joined.select(
+def _attached(linked: DataFrame, profile_ids: F.Column, categories: F.Column, areas: F.Column, *others: F.Column) -> DataFrame:
+    return linked.select(
         *JOURNAL_COLUMNS,
-        F.coalesce(F.col(f"{field}.categories"), empty_categories()).alias("categories"),
-        F.coalesce(F.col(f"{field}.areas"), empty_areas()).alias("areas"),
-        F.col(f"{field}.profile_ids").alias("profile_ids"),
+        F.coalesce(categories, empty_categories()).alias("categories"),
+        F.coalesce(areas, empty_areas()).alias("areas"),
+        profile_ids.alias("profile_ids"),
+        *others,
     )
 
 
 def enrich_journals(catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
     """Every catalogue journal with the categories and areas of its exact link."""
-    ranked = ranked_profiles(profiles, ranking_ranks)
-    return _attach(catalogue, exact_links(catalogue, ranked), "x")
+    linked = linked_journals(catalogue, profiles, ranking_ranks)
+    return _attached(linked, *[F.col(f"exact.{c}") for c in PROFILE])
 
 
 def enrich_journals_with_feeds(catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame) -> DataFrame:
     """As ``enrich_journals``, with the feeds that supplied the journal and its profile."""
-    links = exact_links(catalogue, ranked_profiles(profiles, ranking_ranks))
-    feeds = catalogue.select("journal_ids", "feed").join(
-        links.select("journal_ids", F.col("x.feed").alias("ranking_feed")), "journal_ids", "left"
-    )
-    return _attach(catalogue, links, "x").join(feeds, "journal_ids")
+    linked = linked_journals(catalogue, profiles, ranking_ranks)
+    feeds = F.col("feed"), F.col("exact.feed").alias("ranking_feed")
+    return _attached(linked, *[F.col(f"exact.{c}") for c in PROFILE], *feeds)
 
 
 def enrich_journals_any_id(
     catalogue: DataFrame, profiles: DataFrame, ranking_ranks: DataFrame
 ) -> DataFrame:
     """Every catalogue journal, linked exactly where possible, else by a shared id."""
-    ranked = ranked_profiles(profiles, ranking_ranks)
-    both = exact_links(catalogue, ranked).join(
-        shared_id_links(catalogue, ranked), "journal_ids", "full"
-    )
-    chosen = both.select(
-        "journal_ids",
-        F.when(
-            F.col("x").isNotNull(),
-            F.struct(
-                F.col("x.profile_ids").alias("profile_ids"),
-                F.col("x.categories").alias("categories"),
-                F.col("x.areas").alias("areas"),
-            ),
-        )
-        .otherwise(
-            F.struct(
-                F.col("y.profile_ids").alias("profile_ids"),
-                F.col("y.categories").alias("categories"),
-                F.col("y.areas").alias("areas"),
-            )
-        )
-        .alias("z"),
-    )
-    return _attach(catalogue, chosen, "z")
+    linked = linked_journals(catalogue, profiles, ranking_ranks, shared=True)
+    return _attached(linked, *[F.coalesce(f"exact.{c}", f"any_id.{c}") for c in PROFILE])
 
 
-def journals_without_profile(enriched: DataFrame, enriched_any: DataFrame) -> DataFrame:
-    """Journals without an exact link, with the profile a shared-id link would give."""
-    unlinked = enriched.filter(F.col("profile_ids").isNull()).select("journal_ids", "title")
-    return unlinked.join(
-        enriched_any.select("journal_ids", F.col("profile_ids").alias("any_id_profile")),
-        "journal_ids",
-        "left",
-    )
+def journals_without_profile(linked: DataFrame) -> DataFrame:
+    """Journals without an exact link, with the profile a shared-id link would give.
 
+    Takes the result of ``linked_journals`` with ``shared`` set.
+    """
+    unlinked = linked.filter(F.col("exact").isNull())
+    return unlinked.select("journal_ids", "title", F.col("any_id.profile_ids").alias("any_id_profile"))
 
-def link_coverage(enriched: DataFrame, enriched_any: DataFrame) -> DataFrame:
-    """One row: catalogue size and the journals each rule links."""
-    joined = enriched.select("journal_ids", F.col("profile_ids").alias("e")).join(
-        enriched_any.select("journal_ids", F.col("profile_ids").alias("a")), "journal_ids", "full"
-    )
-    return joined.agg(
+
+def link_coverage(linked: DataFrame) -> DataFrame:
+    """One row: catalogue size and the journals each rule links.
+
+    Takes the result of ``linked_journals`` with ``shared`` set.
+    """
+    return linked.agg(
         F.count("*").alias("journals"),
-        F.count("e").alias("linked_exact"),
-        F.count("a").alias("linked_any_id"),
+        F.count("exact").alias("linked_exact"),
+        F.count(F.coalesce("exact.profile_ids", "any_id.profile_ids")).alias("linked_any_id"),
     )
 
 

@@ -28,12 +28,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_id"])
 
 
-def flatten_rankings(records: DataFrame) -> DataFrame:
+def flatten_rankings(records: DataFrame, **others: F.Column) -> DataFrame:
     """One row per record, category position and area position (categories x areas).
 
     A record with an empty or null list gives no rows. Values are kept as given.
+    ``others`` are further columns, computed from the record.
     """
-    base = with_both_lists(distinct_records(records)).select(
+    return flattened(distinct_records(records), **others)
+
+
+def flattened(records: DataFrame, **others: F.Column) -> DataFrame:
+    """As ``flatten_rankings``, with the rows of a redelivered record as often as it came."""
+    base = with_both_lists(records).select(
+        *[c.alias(name) for name, c in others.items()],
         "record_id",
         "feed",
         record_journal_ids().alias("journal_ids"),
@@ -41,6 +48,7 @@ def flatten_rankings(records: DataFrame) -> DataFrame:
         "areas",
     )
     return base.select(
+        *others,
         "record_id",
         "category_pos",
         F.posexplode("areas").alias("area_pos", "area"),
@@ -49,6 +57,7 @@ def flatten_rankings(records: DataFrame) -> DataFrame:
         F.col("c.id").alias("category"),
         F.col("c.quartile").alias("quartile"),
     ).select(
+        *others,
         "record_id",
         "category_pos",
         "area_pos",

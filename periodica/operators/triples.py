@@ -54,16 +54,20 @@ def content_key() -> F.Column:
     return content_hash(*[F.col(c) for c in CONTENT_COLUMNS])
 
 
-def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX) -> DataFrame:
-    """Eight triples per distinct line content, under ``prefix`` + content key."""
-    content = journal_content(lines).select(
-        F.concat(F.lit(prefix), content_key()).alias("subject"), *CONTENT_COLUMNS
-    )
-    return melt_content(content.dropDuplicates(["subject"]))
+def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX, keep_feed: bool = False) -> DataFrame:
+    """Eight triples per distinct line content, under ``prefix`` + content key.
+
+    With ``keep_feed``, the first feed by name that has the content is kept as ``feed``.
+    """
+    content = lines.select("feed", *content_columns()).withColumn("subject", F.concat(F.lit(prefix), content_key()))
+    if not keep_feed:
+        return melt_content(content.drop("feed").dropDuplicates(["subject"]))
+    first = F.min("feed").alias("feed")
+    return melt_content(content.groupBy("subject", *CONTENT_COLUMNS).agg(first), "feed")
 
 
-def melt_content(distinct: DataFrame) -> DataFrame:
-    """The eight triples of each ``subject`` row with its content columns."""
+def melt_content(distinct: DataFrame, *others: str) -> DataFrame:
+    """The eight triples of each ``subject`` row with its content columns; ``others`` are kept."""
 
     def as_text(col: str, datatype: str) -> F.Column:
         c = F.col(col)
@@ -78,7 +82,7 @@ def melt_content(distinct: DataFrame) -> DataFrame:
         )
         for name, col, datatype in ATTRIBUTE_PREDICATES
     ]
-    return distinct.select("subject", F.inline(F.array(*facts)))
+    return distinct.select("subject", F.inline(F.array(*facts)), *others)
 
 
 def triples_to_journals(triples: DataFrame) -> DataFrame:

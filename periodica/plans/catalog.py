@@ -72,6 +72,11 @@ class Catalog:
     def flat(self) -> DataFrame:
         return rankings.flatten_rankings(self.records)
 
+    @property
+    def assigned(self) -> DataFrame:
+        """As ``flat``, with redelivered records repeated: for steps that remove duplicates last."""
+        return rankings.flattened(self.records)
+
     @property
     def profiles(self) -> DataFrame:
         return rankings.journal_profiles(self.records)
@@ -85,6 +90,11 @@ class Catalog:
         return rankings.all_areas(self.records)
 
     # linked -----------------------------------------------------------------------
+    @property
+    def linked(self) -> DataFrame:
+        """Journals with the profiles that both linking rules give."""
+        return linking.linked_journals(self.catalogue, self.profiles, self.ranking_ranks, shared=True)
+
     @property
     def enriched(self) -> DataFrame:
         if self.link == "any_id":

@@ -217,14 +217,12 @@ def enrich_journals_any_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def journals_without_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Journals no profile links to exactly, with the shared-ISSN profile if any."""
-    c = Catalog(spark, folder)
-    return linking.journals_without_profile(c.enriched_exact, c.enriched_any)
+    return linking.journals_without_profile(Catalog(spark, folder).linked)
 
 
 def link_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue size and the journals each linking rule connects."""
-    c = Catalog(spark, folder)
-    return linking.link_coverage(c.enriched_exact, c.enriched_any)
+    return linking.link_coverage(Catalog(spark, folder).linked)
 
 
 def unmatched_ranking_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that write tables: validation splits, the triple table, assignments, upserts.
 
-Every written table is a ``PartTable`` (see ``periodica.sources.sinks``): readers
-see only committed parts, so a stopped job never leaves partial output visible, and
-nothing that a run did not make itself is ever removed.
+All tables are Parquet folders written by Spark's own committer (see
+``periodica.sources.sinks``), so a stopped job leaves no partial output visible, and each
+load can simply be run again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from periodica.plans.journals import CLEAN_JOURNALS_SQL, strip_sql
 from periodica.plans.rankings import FLATTEN_RANKINGS_SQL
 from periodica.schemas import TRIPLES
 from periodica.session import new_work_dir
-from periodica.sources.sinks import PartTable, write_new
+from periodica.sources.sinks import read_stored, replace_parts, write_new
 from periodica.sources.tables import Tables
 
 # ------------------------------------------------------------------ validation
@@ -58,27 +58,19 @@ SELECT record_id, feed, len(reasons) = 0 AS valid, reasons FROM (
 """
 
 
-def _split_checked(checked: DataFrame, target: str) -> DataFrame:
-    """Write valid rows to ``target/valid`` and the rest to ``target/quarantine``."""
-    write_new(checked.filter(F.col("valid")).drop("valid", "reasons"), f"{target}/valid")
-    write_new(checked.filter(~F.col("valid")), f"{target}/quarantine")
-    return checked
+def _checked_once(checked: DataFrame, target: str) -> DataFrame:
+    """Write checked rows to ``target/valid=true`` and ``target/valid=false``; return the verdicts."""
+    write_new(checked, target, part="valid")
+    return checked.sparkSession.read.schema(checked.schema).parquet(target).select(checked.columns[0], "feed", "valid", "reasons")
 
 
 def validate_journal_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Check every line; write valid lines and a quarantine with reasons.
+    """Check every line; write valid lines and, apart from them, a quarantine with reasons.
 
-    Returns ``line_id, feed, valid, reasons`` read back from both written tables.
+    Returns ``line_id, feed, valid, reasons`` read back from the written table.
     """
     checked = quality.validate_journal_rows(Catalog(spark, folder).clean)
-    target = out or new_work_dir(spark, "journal-checks")
-    _split_checked(checked, target)
-    spark_read = spark.read
-    valid = spark_read.parquet(f"{target}/valid").select(
-        "line_id", "feed", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
-    )
-    rejected = spark_read.parquet(f"{target}/quarantine").select("line_id", "feed", "valid", "reasons")
-    return valid.unionByName(rejected)
+    return _checked_once(checked, f"{out or new_work_dir(spark, 'journal-checks')}/lines")
 
 
 def validate_ranking_records(
@@ -86,15 +78,7 @@ def validate_ranking_records(
 ) -> DataFrame:
     """Check every distinct record; write valid records and a quarantine with reasons."""
     checked = quality.validate_ranking_records(Tables(spark, folder).ranking_records)
-    target = out or new_work_dir(spark, "ranking-checks")
-    _split_checked(checked, target)
-    valid = spark.read.parquet(f"{target}/valid").select(
-        "record_id", "feed", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
-    )
-    rejected = spark.read.parquet(f"{target}/quarantine").select(
-        "record_id", "feed", "valid", "reasons"
-    )
-    return valid.unionByName(rejected)
+    return _checked_once(checked, f"{out or new_work_dir(spark, 'ranking-checks')}/records")
 
 
 # ------------------------------------------------------------------ triples
@@ -107,21 +91,28 @@ def journals_to_triples(
     return triples.journals_to_triples(Tables(spark, folder).journal_rows, prefix)
 
 
-def load_triples(
-    lines: DataFrame, table: PartTable, prefix: str = triples.DEFAULT_SUBJECT_PREFIX
-) -> DataFrame:
-    """Add the triples of ``lines`` that are not stored yet; return the table after.
+STORED_TRIPLES = T.StructType([*TRIPLES.fields, T.StructField("feed", T.StringType())])
 
-    The anti join against the committed parts makes the table a set: reloading a
-    feed, repeated lines or an interrupted load that is run again add nothing twice.
-    One writer at a time is assumed.
+
+def load_triples(lines: DataFrame, path: str, prefix: str = triples.DEFAULT_SUBJECT_PREFIX) -> DataFrame:
+    """Add the triples of ``lines`` that are not stored at ``path`` yet; return the table after.
+
+    The table has a part for each feed; what several feeds state is in the part of the one
+    loaded first. The anti join makes it a set: a feed loaded again, repeated lines or a
+    load that is run again after a stop add only what is missing. Batch loads and the
+    stream share one table; one writer at a time is assumed.
     """
-    stored = table.read()
-    new = triples.journals_to_triples(lines, prefix).join(
-        stored.select("subject", "predicate"), ["subject", "predicate"], "left_anti"
+    spark = lines.sparkSession
+    new = triples.journals_to_triples(lines, prefix, keep_feed=True).join(
+        read_stored(spark, path, STORED_TRIPLES).select("subject", "predicate"), ["subject", "predicate"], "left_anti"
     )
-    table.append(new)
-    return table.read()
+    new.write.mode("append").partitionBy("feed").parquet(path)
+    return stored_triples(spark, path)
+
+
+def stored_triples(spark: SparkSession, path: str) -> DataFrame:
+    """All triples loaded so far."""
+    return read_stored(spark, path, STORED_TRIPLES).select(*TRIPLES.fieldNames())
 
 
 def load_journal_catalogue(
@@ -132,9 +123,8 @@ def load_journal_catalogue(
     table_path: str | None = None,
 ) -> DataFrame:
     """Load directory dumps (default: all) into the triple table at ``table_path``."""
-    path = table_path or new_work_dir(spark, "triples")
-    table = PartTable(spark, path, TRIPLES)
-    return load_triples(Catalog(spark, folder).lines_of(feeds), table, prefix)
+    path = table_path or f"{new_work_dir(spark, 'triples')}/table"
+    return load_triples(Catalog(spark, folder).lines_of(feeds), path, prefix)
 
 
 def triples_to_journals(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,19 +161,17 @@ ASSIGNMENTS = T.StructType(
 )
 
 
-def replace_assignments(records: DataFrame, table: PartTable) -> DataFrame:
-    """Replace the whole assignment table with the flattened ``records``."""
-    keyed = rankings.distinct_records(records).select(
-        "*", export.ranking_record_key().alias("internal_id")
-    )
-    flat = rankings.flatten_rankings(keyed.drop("internal_id")).join(
-        keyed.select("record_id", "internal_id"), "record_id"
-    )
-    current = table.latest_version()
-    table.write_version(flat.select(*ASSIGNMENTS.fieldNames()), (current[0] + 1) if current else 0)
-    latest = table.latest_version()
-    assert latest is not None
-    return latest[1]
+def replace_assignments(records: DataFrame, path: str) -> DataFrame:
+    """Replace the whole assignment table at ``path`` with the flattened ``records``.
+
+    The table is one part, so Spark exchanges it when all new files are written. An empty
+    row goes with them: records that flatten to nothing leave an empty table.
+    """
+    spark = records.sparkSession
+    rows = rankings.flatten_rankings(records, internal_id=export.ranking_record_key()).select(*ASSIGNMENTS.fieldNames())
+    nothing = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ASSIGNMENTS])
+    replace_parts(rows.unionByName(nothing).withColumn("part", F.lit("current")), path, "part")
+    return read_stored(spark, path, ASSIGNMENTS).filter("record_id is not null")
 
 
 LOAD_RANKING_FEED_ROWS_SQL = f"""
@@ -199,34 +187,23 @@ def load_ranking_feed(
     """Load one ranking feed (default: the one consulted first) as the assignment table."""
     t = Tables(spark, folder)
     name = feed if feed is not None else t.first_feed("rankings")
-    table = PartTable(spark, table_path or new_work_dir(spark, "assignments"), ASSIGNMENTS)
-    return replace_assignments(Catalog(spark, folder).records_of(name), table)
+    path = table_path or f"{new_work_dir(spark, 'assignments')}/table"
+    return replace_assignments(Catalog(spark, folder).records_of(name), path)
 
 
 # ------------------------------------------------------------------ catalogue upserts
 
 
-def apply_feed(table: PartTable, lines: DataFrame, feed_ranks: DataFrame, rejected: str) -> None:
-    """Merge one delivered feed into the catalogue table and report its invalid lines.
+def apply_feed(lines: DataFrame, feed_ranks: DataFrame, path: str) -> None:
+    """Merge delivered lines into ``path/catalogue``; write those with invalid ids to ``path/rejected``.
 
-    The feed's within-feed groups are appended to the table as one committed part;
-    the catalogue is the merge of all parts (``catalogue_of``), which does not depend
-    on the order the parts arrived in, so applying a feed costs only the feed itself.
-    Lines with invalid ids are not merged but written to ``rejected``.
+    Both are the same after lines were applied again: rejected lines replace the part of
+    their feed.
     """
-    clean = cleaning.clean_journals(lines).persist()
-    try:
-        table.append(upsert.groups_of(clean, feed_ranks))
-        bad = quality.validate_journal_rows(clean).filter(F.array_contains("reasons", "bad_ids"))
-        write_new(bad, rejected)
-    finally:
-        clean.unpersist()
-
-
-def catalogue_of(table: PartTable) -> DataFrame:
-    """The merged catalogue held by a table of applied feeds."""
-    empty = table.spark.createDataFrame([], upsert.STATE_SCHEMA)
-    return upsert.catalogue_from_state(upsert.merge_state(empty, table.read()))
+    clean = cleaning.clean_journals(lines)
+    upsert.update_catalogue(clean, feed_ranks, f"{path}/catalogue")
+    bad = quality.validate_journal_rows(clean).filter(F.array_contains("reasons", "bad_ids"))
+    replace_parts(bad, f"{path}/rejected", "feed")
 
 
 def upsert_journal_catalogue(
@@ -236,7 +213,7 @@ def upsert_journal_catalogue(
     table_path: str | None = None,
 ) -> DataFrame:
     """Apply every journals feed one at a time (default: by delivery time) and return
-    the catalogue. Invalid lines of each feed go to ``rejected/<n>``."""
+    the catalogue, which can be read between any two feeds."""
     t = Tables(spark, folder)
     ranks = t.feed_ranks("journals")
     names = list(order) if order is not None else [
@@ -244,10 +221,9 @@ def upsert_journal_catalogue(
         for r in t.feeds.filter("kind = 'journals'").orderBy("delivered_at", "feed").collect()
     ]
     path = table_path or new_work_dir(spark, "catalogue-upserts")
-    table = PartTable(spark, f"{path}/state", upsert.STATE_SCHEMA)
-    for i, name in enumerate(names):
-        apply_feed(table, t.journal_rows.filter(F.col("feed") == name), ranks, f"{path}/rejected/{i:04d}")
-    return catalogue_of(PartTable(spark, f"{path}/state", upsert.STATE_SCHEMA))
+    for name in names:
+        apply_feed(t.journal_rows.filter(F.col("feed") == name), ranks, path)
+    return upsert.stored_catalogue(spark, f"{path}/catalogue")
 
 
 # ------------------------------------------------------------------ clusters

@@ -119,7 +119,7 @@ def assignments_by_value(
     spark: SparkSession, folder: str, column: str = VALUE_COLUMN, value: str = VALUE_TEXT
 ) -> DataFrame:
     """Distinct assignment rows whose category, area or id string equals ``value``."""
-    return filters.assignments_by_value(Catalog(spark, folder).flat, column, value)
+    return filters.assignments_by_value(Catalog(spark, folder).assigned, column, value)
 
 
 QUARTILES = ("Q1",)
@@ -135,7 +135,7 @@ def categories_with_quartile(
 ) -> DataFrame:
     """Categories with an assignment in one of the quartiles, with full summaries."""
     c = Catalog(spark, folder)
-    return filters.categories_with_quartile(c.flat, c.categories, quartiles)
+    return filters.categories_with_quartile(c.assigned, c.categories, quartiles)
 
 
 AREA_PATTERNS = ("medic%", "%science%")
@@ -149,7 +149,7 @@ def category_area_pairs_by_area(
     spark: SparkSession, folder: str, patterns: Iterable[str] | None = AREA_PATTERNS
 ) -> DataFrame:
     """Distinct (area, category) pairs for areas matching a LIKE pattern."""
-    return filters.category_area_pairs_by_area(Catalog(spark, folder).flat, patterns)
+    return filters.category_area_pairs_by_area(Catalog(spark, folder).assigned, patterns)
 
 
 CATEGORY_PATTERNS = ("%(miscellaneous)", "hematology")
@@ -164,7 +164,7 @@ def category_area_pairs_by_category(
     spark: SparkSession, folder: str, patterns: Iterable[str] | None = CATEGORY_PATTERNS
 ) -> DataFrame:
     """Distinct (area, category) pairs for categories matching a LIKE pattern."""
-    return filters.category_area_pairs_by_category(Catalog(spark, folder).flat, patterns)
+    return filters.category_area_pairs_by_category(Catalog(spark, folder).assigned, patterns)
 
 
 AREA_NAMES = ("medicine", "Environmental Science")
@@ -181,7 +181,7 @@ def categories_in_areas(
 ) -> DataFrame:
     """Categories assigned together with one of the named areas."""
     c = Catalog(spark, folder)
-    return filters.categories_in_areas(spark, c.flat, c.categories, areas)
+    return filters.categories_in_areas(c.assigned, c.categories, areas)
 
 
 CATEGORY_NAMES = ("oncology", "Law (miscellaneous)")
@@ -198,4 +198,4 @@ def areas_of_categories(
 ) -> DataFrame:
     """Areas assigned together with one of the named categories."""
     c = Catalog(spark, folder)
-    return filters.areas_of_categories(spark, c.flat, c.areas, categories)
+    return filters.areas_of_categories(c.assigned, c.areas, categories)

@@ -49,3 +49,22 @@ def test_exact_title_search_pushes_its_filter_into_the_scan(spark):
 def test_catalogue_reads_only_the_columns_it_needs(spark):
     text = plan_text(journals.catalogue_journals(spark, data_dir("sf0.001")))
     assert "apc_amount" not in text and "keywords" not in text and "journal_url" not in text
+
+
+def test_catalogue_shuffles_lines_once(spark):
+    text = plan_text(journals.catalogue_journals(spark, data_dir("sf0.001")))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "Partial" in text[text.index("Exchange hashpartitioning") :]  # lines of worse feeds go before it
+
+
+@pytest.mark.parametrize("job", [linked.enrich_journals, linked.enrich_journals_any_id, linked.link_coverage, linked.journals_without_profile])
+def test_linking_reads_the_lines_once(spark, job):
+    scans = [line for line in plan_text(job(spark, data_dir("sf0.001"))).splitlines() if "FileScan" in line]
+    assert sum("eissn#" in line for line in scans) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [rankings.assignments_by_value, rankings.category_area_pairs_by_area, rankings.category_area_pairs_by_category]
+)
+def test_assignment_searches_remove_duplicates_last(spark, job):
+    assert plan_text(job(spark, data_dir("sf0.001"))).count("Exchange") == 1

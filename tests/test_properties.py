@@ -13,8 +13,8 @@ from periodica.operators.catalogue import catalogue_journals
 from periodica.operators.cleaning import clean_journals
 from periodica.plans import journals, linked, loads, lookups
 from periodica.plans.catalog import Catalog
-from periodica.schemas import SEARCH_REQUESTS, TRIPLES
-from periodica.sources.sinks import PartTable
+from periodica.operators import upsert
+from periodica.schemas import SEARCH_REQUESTS
 from periodica.sources.tables import Tables
 
 
@@ -35,7 +35,7 @@ def test_triples_round_trip(spark, folder):
 
 def test_loading_twice_equals_loading_once(spark, folder, tmp_path):
     lines = Tables(spark, folder).journal_rows
-    table = PartTable(spark, str(tmp_path / "t"), TRIPLES)
+    table = str(tmp_path / "t")
     once = spark_rows(loads.load_triples(lines, table))
     feeds = [r["feed"] for r in lines.select("feed").distinct().collect()][:3]
     again = spark_rows(loads.load_triples(lines.filter(F.col("feed").isin(*feeds)), table))
@@ -43,24 +43,28 @@ def test_loading_twice_equals_loading_once(spark, folder, tmp_path):
     assert once == spark_rows(triples.journals_to_triples(lines))
 
 
-def test_uncommitted_part_is_invisible(spark, folder, tmp_path):
-    lines = Tables(spark, folder).journal_rows
-    root = str(tmp_path / "t")
-    triples.journals_to_triples(lines).limit(50).write.parquet(f"{root}/parts/stopped-job")
-    table = PartTable(spark, root, TRIPLES)
-    assert table.read().count() == 0
+def test_a_load_that_stops_while_writing_is_completed_by_the_next(spark, folder, tmp_path):
+    lines, table = Tables(spark, folder).journal_rows, str(tmp_path / "t")
+    loads.load_triples(lines.filter("line_id % 3 = 0"), table)
+    before = spark_rows(loads.stored_triples(spark, table))
+    # Made up for this test: some lines stop the task that writes them.
+    stopping = lines.repartition(8).withColumn("title", F.expr("if(line_id % 500 = 499, raise_error('stopped'), title)"))
+    with pytest.raises(Exception, match="stopped"):
+        loads.load_triples(stopping, table)
+    assert spark_rows(loads.stored_triples(spark, table)) == before
     assert spark_rows(loads.load_triples(lines, table)) == spark_rows(triples.journals_to_triples(lines))
 
 
 def test_ranking_load_replaces_the_table(spark, folder, tmp_path):
     path = str(tmp_path / "a")
     feeds = [r["feed"] for r in Tables(spark, folder).feeds.filter("kind = 'rankings'").collect()]
-    first = loads.load_ranking_feed(spark, folder, feed=feeds[0], table_path=path)
+    first = {r["record_id"] for r in loads.load_ranking_feed(spark, folder, feed=feeds[0], table_path=path).collect()}
     second = loads.load_ranking_feed(spark, folder, feed=feeds[1], table_path=path)
-    assert {r["record_id"] for r in second.collect()}.isdisjoint({r["record_id"] for r in first.collect()})
+    assert first and first.isdisjoint({r["record_id"] for r in second.collect()})
     assert spark_rows(second) == spark_rows(
         loads.load_ranking_feed(spark, folder, feed=feeds[1], table_path=str(tmp_path / "b"))
     )
+    assert loads.load_ranking_feed(spark, folder, feed="no such feed", table_path=path).isEmpty()
 
 
 def test_exact_links_are_kept_by_the_wider_rule(spark, folder):
@@ -188,13 +192,16 @@ def test_lookup_first_is_the_smallest_hit(spark, folder):
 
 
 def test_upsert_is_order_independent(spark, folder, tmp_path):
-    """Feeds applied best-first, then some again: the catalogue of one full pass."""
-    con = sql_connection(folder)
-    _, want = sql_rows(con, journals.CATALOGUE_JOURNALS_SQL)
-    names = [r["feed"] for r in Tables(spark, folder).feeds.filter("kind = 'journals'").orderBy("source_rank").collect()]
-    order = names + names[:2] + names[-2:]
-    got = loads.upsert_journal_catalogue(spark, folder, order=order, table_path=str(tmp_path / "a"))
-    assert spark_rows(got) == want
+    """Feeds applied best first and some again; between two, the table is their catalogue."""
+    t, path = Tables(spark, folder), str(tmp_path / "a")
+    ranks = t.feed_ranks("journals")
+    names = [r["feed"] for r in ranks.orderBy("source_rank").collect()]
+    names = [*names[:2], names[-1], *names[2:8]]
+    loads.upsert_journal_catalogue(spark, folder, order=names[:3], table_path=path)
+    catalogue = lambda feeds: spark_rows(catalogue_journals(clean_journals(t.journal_rows.filter(F.col("feed").isin(feeds))), ranks))
+    assert spark_rows(upsert.stored_catalogue(spark, f"{path}/catalogue")) == catalogue(names[:3])
+    got = loads.upsert_journal_catalogue(spark, folder, order=[*names[3:], names[0], names[4]], table_path=path)
+    assert spark_rows(got) == catalogue(names)
 
 
 def test_unmatched_profiles_are_not_linked(spark, folder):
