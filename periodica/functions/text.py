@@ -90,7 +90,7 @@ def lowered_terms(values: Iterable[str] | None) -> list[str]:
 
 def stripped_terms(values: Iterable[str] | None) -> list[str]:
     """Parameter terms stripped of white space and lower-cased, repeats dropped."""
-    return lowered_terms(str(v).strip() for v in (values or ()) if v is not None)
+    return lowered_terms(str(v).strip(WHITE_SPACE) for v in (values or ()) if v is not None)
 
 
 def like_regex(pattern: str) -> str:

@@ -1,9 +1,9 @@
 """Batch lookups: a table of keys resolved against the catalogue and the rankings.
 
 Every lookup is a join of exploded key candidates with exploded journal tokens on
-equality; a single key is the one-row case. The fragment search is an equi-join too:
-each catalogue id string contributes its distinct substrings (a few hundred for a
-two-ISSN string), so no key is ever compared with every journal.
+equality; a single key is the one-row case. The fragment search is an equi-join too: id
+strings are indexed by short pieces, a key is joined on the piece it begins with, and the
+whole key is compared with what that finds.
 """
 
 from __future__ import annotations
@@ -73,28 +73,29 @@ def lookup_journal_first(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _substrings(text: Column) -> Column:
-    """All distinct non-empty substrings of ``text``."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    nested = F.transform(
-        starts,
-        lambda i: F.transform(
-            F.sequence(i, F.greatest(n, i)), lambda e: F.substring(text, i, e - i + 1)
-        ),
-    )
-    return F.filter(F.array_distinct(F.flatten(nested)), lambda s: s != "")
+# Lengths of the pieces that id strings are indexed by. A key is joined on the longest one
+# that it fills: six characters of an ISSN leave few journals, shorter keys are rare.
+PIECE_LENGTHS = (6, 3, 2, 1)
+
+
+def _pieces(text: Column) -> Column:
+    """The distinct pieces of ``text`` of each length."""
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(text, i, F.lit(n)))
+
+    return F.array_distinct(F.concat(*map(of_length, PIECE_LENGTHS)))
 
 
 def lookup_journals_partial(keys: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Journals whose lower-cased id string contains the stripped, lower-cased key."""
-    fragments = catalogue.select(
-        "journal_ids", F.explode(_substrings(F.lower("journal_ids"))).alias("fragment")
-    )
-    k = keys.select("key_id", F.lower(strip("lookup_key")).alias("fragment")).filter(
-        F.col("fragment").isNotNull() & (F.col("fragment") != "")
-    )
-    return k.join(fragments, "fragment").select("key_id", "journal_ids")
+    indexed = catalogue.select("journal_ids", F.explode(_pieces(F.lower("journal_ids"))).alias("piece"))
+    text = F.lower(strip("lookup_key"))
+    length = F.greatest(*[F.when(F.length(text) >= n, n) for n in PIECE_LENGTHS])
+    asked = keys.select("key_id", text.alias("fragment"), F.substring(text, F.lit(1), length).alias("piece"))
+    found = asked.filter("piece is not null").join(indexed, "piece")
+    return found.filter(F.lower("journal_ids").contains(F.col("fragment"))).select("key_id", "journal_ids")
 
 
 def _issn_candidates(keys: DataFrame) -> DataFrame:

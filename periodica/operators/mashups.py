@@ -102,38 +102,32 @@ def diamond_journals(
 
 
 def _normalized_requests(requests: DataFrame) -> DataFrame:
+    """Requests with lower-cased names and the same rules for odd values as single searches."""
     valid = F.array(*[F.lit(q) for q in VALID_QUARTILES])
-    qs = F.array_distinct(F.filter(F.coalesce("quartiles", F.array()), lambda q: q.isNotNull()))
+    given = lambda c: F.array_compact(F.coalesce(c, F.array().cast("array<string>")))
     r = requests.select(
         "request_id",
         "kind",
-        F.array_distinct(F.transform(F.coalesce("categories", F.array()), F.lower)).alias("cats"),
-        F.array_distinct(F.transform(F.coalesce("areas", F.array()), F.lower)).alias("area_names"),
-        F.array_distinct(
-            F.transform(F.coalesce("licenses", F.array()), lambda t: F.lower(strip(t)))
-        ).alias("lics"),
-        qs.cast("array<string>").alias("qs"),
+        F.array_distinct(F.transform(given("categories"), F.lower)).alias("cats"),
+        F.array_distinct(F.transform(given("areas"), F.lower)).alias("area_names"),
+        F.array_distinct(F.transform(given("licenses"), lambda t: F.lower(strip(t)))).alias("lics"),
+        F.array_distinct(given("quartiles")).alias("qs"),
     )
     invalid = F.exists("qs", lambda q: ~F.array_contains(valid, q))
-    empty = F.size("qs") == 0
     all_four = F.size(F.array_intersect("qs", valid)) == len(VALID_QUARTILES)
-    return r.select(
-        "*",
-        (empty | invalid | all_four).alias("q_off_categories"),
-        (empty | invalid).alias("q_off_diamond"),
-    )
+    off = (F.size("qs") == 0) | invalid | (all_four & (F.col("kind") == "categories_with_quartile"))
+    return r.withColumn("any_quartile", off)
 
 
 def _match_key(named: Column, name: Column, salt: Column) -> Column:
     return F.struct(named.alias("named"), name.alias("name"), salt.alias("salt"))
 
 
-def _journal_keys(rows: DataFrame, names_col: str) -> DataFrame:
-    """Each row twice: keyed by its lower-cased name, and by a salted wildcard key."""
+def _journal_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Each row twice: keyed by its lower-cased ``name``, and by a salted wildcard key."""
     salt = F.pmod(F.xxhash64("journal_ids"), F.lit(WILDCARD_SALTS)).cast("int")
-    by_name = rows.withColumn("k", _match_key(F.lit(True), F.lower(names_col), F.lit(0)))
-    wildcard = rows.withColumn("k", _match_key(F.lit(False), F.lit(""), salt))
-    return by_name.unionByName(wildcard)
+    keys = F.array(_match_key(F.lit(True), F.lower(name), F.lit(0)), _match_key(F.lit(False), F.lit(""), salt))
+    return rows.withColumn("k", F.explode(keys)).drop(name)
 
 
 def _request_keys(req: DataFrame, names_col: str) -> DataFrame:
@@ -147,62 +141,23 @@ def _request_keys(req: DataFrame, names_col: str) -> DataFrame:
     return named.unionByName(unrestricted)
 
 
-def _category_pairs(req: DataFrame, entries: DataFrame, off_col: str) -> DataFrame:
-    joined = _request_keys(req, "cats").join(entries, "k")
-    ok = F.col(off_col) | F.col("quartile").isNull() | F.array_contains("qs", F.col("quartile"))
-    return joined.filter(ok).select("request_id", "journal_ids", "apc").distinct()
-
-
-def _area_pairs(req: DataFrame, journal_areas: DataFrame) -> DataFrame:
-    return (
-        _request_keys(req, "area_names")
-        .join(journal_areas, "k")
-        .select("request_id", "journal_ids", "lics", "license", "apc")
-        .distinct()
-    )
-
-
 def run_search_requests(requests: DataFrame, enriched: DataFrame) -> DataFrame:
-    """``request_id, journal_ids`` for every stored request and journal it returns."""
-    req = _normalized_requests(requests)
-    base = enriched.select("journal_ids", "license", "apc", "categories", "areas")
-    entries = _journal_keys(
-        base.select(
-            "journal_ids",
-            "apc",
-            F.explode("categories").alias("e"),
-        ).select("journal_ids", "apc", F.col("e.category").alias("category"), F.col("e.quartile").alias("quartile")),
-        "category",
-    ).drop("category")
-    salt = F.pmod(F.xxhash64("journal_ids"), F.lit(WILDCARD_SALTS)).cast("int")
-    journal_areas = (
-        base.select("journal_ids", "license", "apc", F.explode(F.array_distinct("areas")).alias("a"))
-        .withColumn("k", _match_key(F.lit(True), F.lower("a"), F.lit(0)))
-        .drop("a")
-        .unionByName(
-            base.filter(F.size("areas") > 0)
-            .select("journal_ids", "license", "apc")
-            .withColumn("k", _match_key(F.lit(False), F.lit(""), salt))
-        )
-    )
-
-    by_category = _category_pairs(
-        req.filter(F.col("kind") == "categories_with_quartile"), entries, "q_off_categories"
-    ).select("request_id", "journal_ids")
-
-    license_ok = (F.size("lics") == 0) | F.exists(
-        "lics", lambda t: F.lower(F.col("license")).contains(t)
-    )
-    by_area = (
-        _area_pairs(req.filter(F.col("kind") == "areas_with_license"), journal_areas)
-        .filter(license_ok)
-        .select("request_id", "journal_ids")
-    )
+    """``request_id, journal_ids`` for every stored request and journal it returns.
 
-    diamond_req = req.filter(F.col("kind") == "diamond")
-    diamond_cats = _category_pairs(diamond_req, entries, "q_off_diamond").filter(~F.col("apc"))
-    diamond_areas = _area_pairs(diamond_req, journal_areas).filter(~F.col("apc"))
-    diamond = diamond_cats.select("request_id", "journal_ids").join(
-        diamond_areas.select("request_id", "journal_ids"), ["request_id", "journal_ids"], "left_semi"
-    )
-    return by_category.unionByName(by_area).unionByName(diamond)
+    A journal's areas stay with each of its categories, so a search by category and area
+    is one join on the category and a test of the areas.
+    """
+    req = _normalized_requests(requests)
+    base = enriched.select("journal_ids", "license", "apc", "categories", F.transform("areas", F.lower).alias("areas"))
+    in_area = F.when(F.size("area_names") > 0, F.arrays_overlap("area_names", "areas")).otherwise(F.size("areas") > 0)
+
+    entries = _journal_keys(base.select("journal_ids", "apc", "areas", F.inline("categories")), "category")
+    in_quartile = F.col("any_quartile") | F.col("quartile").isNull() | F.array_contains("qs", F.col("quartile"))
+    free = (F.col("kind") == "categories_with_quartile") | (~F.col("apc") & in_area)
+    asked = req.filter(F.col("kind").isin("categories_with_quartile", "diamond"))
+    by_category = _request_keys(asked, "cats").join(entries, "k").filter(in_quartile & free)
+
+    areas = _journal_keys(base.select("journal_ids", "license", F.explode("areas").alias("area")), "area")
+    licensed = (F.size("lics") == 0) | F.exists("lics", lambda t: F.lower("license").contains(t))
+    by_area = _request_keys(req.filter(F.col("kind") == "areas_with_license"), "area_names").join(areas, "k").filter(licensed)
+    return by_category.select("request_id", "journal_ids").union(by_area.select("request_id", "journal_ids")).distinct()

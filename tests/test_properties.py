@@ -117,6 +117,9 @@ def test_odd_requests(spark, folder):
             (3, "categories_with_quartile", ["ONCOLOGY", "oncology"], ["Q1", "Q2", "Q3", "Q4"], None, None),
             (4, "diamond", ["Oncology"], ["Q1", "Q2", "Q3", "Q4"], [], None),
             (5, "areas_with_license", None, None, ["medicine"], ["  cc by  ", ""]),
+            (6, "areas_with_license", None, None, [None], [None]),
+            (7, "areas_with_license", None, None, ["medicine"], ["\u00a0cc by"]),
+            (8, "diamond", [None], [None], ["medicine", None], None),
         ],
         SEARCH_REQUESTS,
     )
@@ -127,7 +130,10 @@ def test_odd_requests(spark, folder):
     want.update((3, r["journal_ids"]) for r in mashups.journals_in_categories_with_quartile(e, ["oncology"], ["Q1", "Q2", "Q3", "Q4"]).collect())
     want.update((4, r["journal_ids"]) for r in mashups.diamond_journals(e, areas=[], categories=["Oncology"], quartiles=["Q1", "Q2", "Q3", "Q4"]).collect())
     want.update((5, r["journal_ids"]) for r in mashups.journals_in_areas_with_license(e, ["medicine"], ["  cc by  ", ""]).collect())
-    assert got == want
+    want.update((6, r["journal_ids"]) for r in mashups.journals_in_areas_with_license(e, [None], [None]).collect())
+    want.update((7, r["journal_ids"]) for r in mashups.journals_in_areas_with_license(e, ["medicine"], ["\u00a0cc by"]).collect())
+    want.update((8, r["journal_ids"]) for r in mashups.diamond_journals(e, areas=["medicine", None], categories=[None], quartiles=[None]).collect())
+    assert got == want and {6, 8} <= {request for request, _ in got}
 
 
 def test_results_do_not_depend_on_partitioning(spark, folder):
