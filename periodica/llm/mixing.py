@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodica.session import written
+
 WORD = r"[^\x20\x09-\x0D]+"
 HASH_RANGES_BITS = 12
 
@@ -120,9 +122,11 @@ def mix_documents(docs: DataFrame, seed: int = 0, **plan) -> DataFrame:
     share would cut is taken if at least half of it is wanted. Sources without words are
     left out, as their share is zero. The sizes are computed from every whole text.
     """
-    sized = docs.select("source", word_count("text").alias("size"), draw("doc_id", seed).alias("draw"))
+    # Sizes are written, so no text is read again for the plan; the plan is written, so
+    # Spark knows its size and joins a small one without moving any text.
+    sized = written(docs.select("source", word_count("text").alias("size"), draw("doc_id", seed).alias("draw")), "sizes")
     rows = docs.select(F.struct("*").alias("row"), draw("doc_id", seed).alias("draw"))
-    wanted = mixing_plan(sized, **plan).withColumnRenamed("source", "plan_source")
+    wanted = written(mixing_plan(sized, **plan).withColumnRenamed("source", "plan_source"), "mixing-plan")
     more = F.when((F.col("draw") < F.col("cut")) | ((F.col("draw") == F.col("cut")) & (F.col("part") >= 0.5)), 1)
     copies = (F.col("whole") + F.coalesce(more, F.lit(0))).cast("int")
     return (

@@ -59,7 +59,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         docs.select("doc_id", "source", mixing.word_count("text").alias("size"), mixing.draw("doc_id", 0).alias("draw")),
         "mixing",
     )
-    plan = mixing.mixing_plan(sized).withColumnRenamed("source", "plan_source")
+    plan = written(mixing.mixing_plan(sized).withColumnRenamed("source", "plan_source"), "mixing-plan")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "doc_id", "size", "source_size", "target", mixing.taken_words().alias("taken")
     )
