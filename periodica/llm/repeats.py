@@ -197,7 +197,8 @@ def repeated_stretches(rows: DataFrame, length: int) -> DataFrame:
     """
     found = written(_anchor_rows(rows, length), "anchors")
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    found = written(found.join(shared, "anchor"), "anchors")
+    # Joined from files, so Spark can split the rows of a very common anchor.
+    found = written(found.join(written(shared, "shared-anchors"), "anchor"), "anchors")
     spans = found.groupBy("anchor", "around", "before", "size").agg(
         (F.count("*") == 1).alias("single"), F.min(F.struct("doc_id", "text_hash", "start")).alias("held_by")
     )
@@ -295,7 +296,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    rest = F.arrow_udf(remove, "string")
+    # Otherwise the filter below would have every text cut a second time.
+    rest = F.arrow_udf(remove, "string").asNondeterministic()
     cleaned = _with_stretches(docs, length).withColumn(
         "rest", F.when(F.col("stretches").isNull(), F.col("row.text")).otherwise(rest("row.text", "stretches"))
     )

@@ -21,8 +21,9 @@ def suffix_order(symbols: np.ndarray, group: np.ndarray, depth: int) -> np.ndarr
     """
     n = len(symbols)
     # A suffix is smaller than its successor if the next different symbol is larger.
-    change = np.append(np.flatnonzero(symbols[1:] != symbols[:-1]), n - 1)
-    run = np.searchsorted(change, np.arange(n))
+    changes = symbols[1:] != symbols[:-1]
+    change = np.append(np.flatnonzero(changes), n - 1)
+    run = np.append(0, np.cumsum(changes))
     following = np.append(symbols, END)[change[run] + 1]
     smaller = (following > symbols) | (symbols == END)
 
@@ -36,7 +37,9 @@ def suffix_order(symbols: np.ndarray, group: np.ndarray, depth: int) -> np.ndarr
     bounds = np.flatnonzero(np.diff(group[direct], prepend=-1, append=-1))
     ranked: list[int] = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        ranked += sorted(direct[a:b].tolist(), key=lambda i: raw[i : i + depth])
+        starts_here = direct[a:b].tolist()
+        suffixes = dict(zip(starts_here, [raw[i : i + depth] for i in starts_here]))
+        ranked += sorted(starts_here, key=suffixes.__getitem__)
     by_bucket = np.concatenate([np.flatnonzero(symbols == END), np.array(ranked, dtype=np.int64)])
     by_bucket = by_bucket[np.argsort(bucket[by_bucket], kind="stable")]
     own = bucket[by_bucket]
@@ -82,16 +85,20 @@ def repeated_starts(symbols: np.ndarray, group: np.ndarray, length: int, place:
     for, where a group may hold the same place more than once.
     """
     order = suffix_order(symbols, group, length)
-    closed = np.flatnonzero(symbols == END)
-    to_end = closed[np.searchsorted(closed, np.arange(len(symbols)))] - np.arange(len(symbols))
+    closed = symbols == END
+    to_end = np.flatnonzero(closed)[np.cumsum(closed) - closed] - np.arange(len(symbols))
     whole = order[to_end[order] >= length]
     repeated = np.zeros(len(symbols), dtype=bool)
     if len(whole) < 2:
         return repeated
-    windows = np.lib.stride_tricks.sliding_window_view(symbols, length)
+    raw = (symbols - 1).astype(np.uint8)  # no string compared here reaches an END
     a, b = whole[:-1], whole[1:]
-    same = (group[a] == group[b]) & (symbols[a + length - 1] == symbols[b + length - 1]) & (symbols[a] == symbols[b])
+    same = group[a] == group[b]
+    for offset in (length - 1, length // 2, length // 4, 3 * length // 4):  # most that differ do so here
+        like = np.flatnonzero(same)
+        same[like] = raw[a[like] + offset] == raw[b[like] + offset]
     like = np.flatnonzero(same)
+    windows = np.lib.stride_tricks.sliding_window_view(raw, length)
     for part in np.array_split(like, len(like) // 4096 + 1):
         same[part] = (windows[a[part]] == windows[b[part]]).all(axis=1)
     first = np.flatnonzero(np.append(True, ~same))  # runs of equal strings
