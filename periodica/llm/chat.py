@@ -62,7 +62,7 @@ def format_turns(conversations: DataFrame, vocabulary: str) -> DataFrame:
             roles = [r or "" for r in batch.column(2).to_pylist()]
             texts = [t or "" for t in batch.column(3).to_pylist()]
             segments = [escape(s) for pair in zip(roles, texts) for s in pair]
-            parts = [np.frombuffer(ids, dtype="<u4") for ids in enc.encode_all(segments)]
+            parts = [np.frombuffer(ids, dtype="<u4") for ids in enc.encode_all(segments, spell_out=True)]
             if not parts:
                 continue
             ids = _splice(parts, enc.size)

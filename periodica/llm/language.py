@@ -166,7 +166,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, seed: int = 0)
     idf = np.log((1 + n_docs) / (1 + held)) + 1
     drawn = (F.shiftright(F.xxhash64(F.lit(seed), "text"), 11) + 2**52) / 2**53
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    taught = rows.join(sizes, "lang").filter(drawn < per_language / F.col("n")).select("text", "lang")
+    # One row a language, as many as the model has sets of weights: texts stay where they are.
+    taught = rows.join(F.broadcast(sizes), "lang").filter(drawn < per_language / F.col("n")).select("text", "lang")
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -36,18 +36,19 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, vocabulary: str, end_id: int | None = None, width: int = 2
+    docs: DataFrame, folder: str, vocabulary: str, end_id: int | None = None
 ) -> DataFrame:
     """Encode every whole text and write the shards; returns the manifest.
 
     Reads ``doc_id, text`` of ``docs``. ``folder`` is a new folder that all executors
     share. A null or empty text holds only ``end_id`` (nothing without one). Rows with
-    the same id follow each other, ordered by a hash of their text. ``width`` is 2 or 4
-    bytes an id. An empty table gives an empty manifest.
+    the same id follow each other, ordered by a hash of their text. An id takes 2 bytes,
+    or 4 if the vocabulary or ``end_id`` needs them. An empty table gives an empty manifest.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, end = encoder(vocabulary), b"" if end_id is None else struct.pack("<I", end_id)
+        width = 2 if max(enc.greatest, end_id or 0) < 1 << 16 else 4
         store, root = _store(folder)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.ids"
         ends, doc_ids, total, nulls = [], [], 0, 0

@@ -40,11 +40,16 @@ def _units(text: str) -> list[str]:
 class Encoder:
     """Encodes texts to ids, held as little-endian unsigned 32-bit integers.
 
-    Strings of special tokens inside a text are encoded as ordinary text.
+    The vocabulary's added tokens, such as an end-of-text mark, have ids of their own
+    wherever their strings occur in a text, unless ``encode_all`` is told to spell them out.
     """
 
     def __init__(self, path: str):
         whole = Tokenizer.from_file(path)
+        added = whole.get_added_tokens_decoder()
+        self.whole = whole
+        self.holds_added = re.compile("|".join(re.escape(t.content) for t in added.values()) or r"(?!)").search
+        self.greatest = max([*added, whole.get_vocab_size() - 1])
         self.tokenizer = Tokenizer(whole.model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.tokenizer.decoder = whole.decoder
@@ -83,15 +88,23 @@ class Encoder:
                 self.mixed.append(u)
         return known
 
-    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each whole text, 4 bytes an id; a null text has none."""
+    def encode_all(self, texts: Sequence[str | None], spell_out: bool = False) -> list[bytes]:
+        """The ids of each whole text, 4 bytes an id; a null text has none.
+
+        With ``spell_out``, strings of added tokens are ordinary text.
+        """
         out: list[bytes] = []
         for a in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [_units(t) if t else [] for t in texts[a : a + TEXTS_AT_ONCE]]
+            part = texts[a : a + TEXTS_AT_ONCE]
+            marked = {} if spell_out else {i: t for i, t in enumerate(part) if t and self.holds_added(t)}
+            cut = [_units(t) if t and i not in marked else [] for i, t in enumerate(part)]
             units: set[str] = set()
             units.update(*cut)
             known = self._known_units(units)
-            out += [b"".join([known[u] for u in own]) for own in cut]
+            encoded = [b"".join([known[u] for u in own]) for own in cut]
+            for i, text in marked.items():
+                encoded[i] = np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            out += encoded
         return out
 
 

@@ -47,7 +47,7 @@ def odd_documents() -> list[tuple]:
     base, passage = prose(200), prose(120)
     near = base.split(" ")
     near[50] = "changed"
-    texts = [base, base, " ".join(near), None, "", "   ", "one", "ONE", passage + " x " + prose(40), prose(30) + passage, "é 😀\n\n  two  ", prose(4000)]
+    texts = [base, base, " ".join(near), None, "", "   ", "one", "ONE", passage + " x " + prose(40), prose(30) + passage, "é 😀\n\n  two  ", prose(4000), "a <|endoftext|> b  <|endoftext|>"]
     texts += [prose(RANDOM.randint(1, 300)) for _ in range(40)]
     rows = [(i, t, "en" if i % 3 else None, None if i % 7 == 0 else f"s{i % 4}", -1, "r", 0.5) for i, t in enumerate(texts)]
     return [*rows, rows[0], (None, "no id " + base, None, "", 0, None, None), (None, None, None, None, None, None, None)]
@@ -69,7 +69,6 @@ def nothing(spark):
 @pytest.fixture(scope="module")
 def ids():
     whole = Tokenizer.from_file(VOCABULARY)
-    whole.encode_special_tokens = True
     return lambda text: [*whole.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -138,6 +137,19 @@ def test_token_files_round_trip(spark, docs, nothing, ids):
         assert all(r["ids_crc32"] == crc(r["ids"]) for r in read)
 
 
+def test_token_files_hold_ids_beyond_16_bits(spark, tmp_path):
+    large = Tokenizer.from_file(VOCABULARY)
+    large.add_special_tokens([f"<|made up {i}|>" for i in range(20_000)])
+    vocabulary, folder = str(tmp_path / "large.json"), new_work_dir(spark, "files") + "/ids"
+    large.save(vocabulary)
+    texts = ["one <|made up 19999|> two", "three", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_files.write_token_files(docs, folder, vocabulary, end_id=2)
+    read = token_files.read_token_files(spark, folder, with_ids=True).orderBy("doc_id").collect()
+    assert max(read[0]["ids"]) > 1 << 16
+    assert [r["ids"] for r in read] == [[*large.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_elias_fano_selects_single_values():
     for top in (0, 5, 10**6, 10**12):
         values = np.sort(np.random.default_rng(1).integers(0, top + 1, 3000))
