@@ -19,7 +19,7 @@ from periodica.plans.journals import CLEAN_JOURNALS_SQL, strip_sql
 from periodica.plans.rankings import FLATTEN_RANKINGS_SQL
 from periodica.schemas import TRIPLES
 from periodica.session import new_work_dir
-from periodica.sources.sinks import read_stored, replace_parts, write_new
+from periodica.sources.sinks import read_parts, read_stored, replace_parts, write_new
 from periodica.sources.tables import Tables
 
 # ------------------------------------------------------------------ validation
@@ -164,14 +164,19 @@ ASSIGNMENTS = T.StructType(
 def replace_assignments(records: DataFrame, path: str) -> DataFrame:
     """Replace the whole assignment table at ``path`` with the flattened ``records``.
 
-    The table is one part, so Spark exchanges it when all new files are written. An empty
-    row goes with them: records that flatten to nothing leave an empty table.
+    The table is one part, of which readers see the newest load. An empty row goes with
+    it: records that flatten to nothing leave an empty table.
     """
     spark = records.sparkSession
     rows = rankings.flatten_rankings(records, internal_id=export.ranking_record_key()).select(*ASSIGNMENTS.fieldNames())
     nothing = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ASSIGNMENTS])
     replace_parts(rows.unionByName(nothing).withColumn("part", F.lit("current")), path, "part")
-    return read_stored(spark, path, ASSIGNMENTS).filter("record_id is not null")
+    return stored_assignments(spark, path)
+
+
+def stored_assignments(spark: SparkSession, path: str) -> DataFrame:
+    """The assignments of the last load."""
+    return read_parts(spark, path, ASSIGNMENTS, "part").filter("record_id is not null")
 
 
 LOAD_RANKING_FEED_ROWS_SQL = f"""
@@ -194,6 +199,10 @@ def load_ranking_feed(
 # ------------------------------------------------------------------ catalogue upserts
 
 
+REJECTED = T.StructType().add("line_id", T.LongType()).add("feed", T.StringType()).add("journal_ids", T.StringType())
+REJECTED = REJECTED.add("reasons", T.ArrayType(T.StringType()))
+
+
 def apply_feed(lines: DataFrame, feed_ranks: DataFrame, path: str) -> None:
     """Merge delivered lines into ``path/catalogue``; write those with invalid ids to ``path/rejected``.
 
@@ -203,7 +212,12 @@ def apply_feed(lines: DataFrame, feed_ranks: DataFrame, path: str) -> None:
     clean = cleaning.clean_journals(lines)
     upsert.update_catalogue(clean, feed_ranks, f"{path}/catalogue")
     bad = quality.validate_journal_rows(clean).filter(F.array_contains("reasons", "bad_ids"))
-    replace_parts(bad, f"{path}/rejected", "feed")
+    replace_parts(bad.select(*REJECTED.names), f"{path}/rejected", "feed")
+
+
+def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines left out for their ids, of the last delivery of each feed."""
+    return read_parts(spark, f"{path}/rejected", REJECTED, "feed")
 
 
 def upsert_journal_catalogue(

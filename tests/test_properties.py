@@ -15,6 +15,7 @@ from periodica.plans import journals, linked, loads, lookups
 from periodica.plans.catalog import Catalog
 from periodica.operators import upsert
 from periodica.schemas import SEARCH_REQUESTS
+from periodica.sources import sinks
 from periodica.sources.tables import Tables
 
 
@@ -208,6 +209,20 @@ def test_upsert_is_order_independent(spark, folder, tmp_path):
     assert spark_rows(upsert.stored_catalogue(spark, f"{path}/catalogue")) == catalogue(names[:3])
     got = loads.upsert_journal_catalogue(spark, folder, order=[*names[3:], names[0], names[4]], table_path=path)
     assert spark_rows(got) == catalogue(names)
+    invalid = clean_journals(t.journal_rows.filter(F.col("feed").isin(names))).filter("not ids_valid")
+    assert spark_rows(loads.rejected_lines(spark, path).select("line_id", "feed")) == spark_rows(invalid.select("line_id", "feed"))
+
+
+def test_replacing_a_part_deletes_nothing(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "x long, part string"
+    write = lambda rows: sinks.replace_parts(spark.createDataFrame(rows, schema), path, "part")
+    read = lambda: spark_rows(sinks.read_parts(spark, path, spark.createDataFrame([], schema).schema, "part"))
+    assert not read()
+    write([(1, "a"), (2, "a"), (3, "b"), (4, None)])
+    files = set((tmp_path / "t").rglob("*.parquet"))
+    write([(5, "a"), (6, None)])
+    assert read() == Counter([(5, "a"), (3, "b"), (6, None)])
+    assert files < set((tmp_path / "t").rglob("*.parquet"))
 
 
 def test_unmatched_profiles_are_not_linked(spark, folder):
