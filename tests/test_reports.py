@@ -3,10 +3,13 @@
 All journals, publishers and ids here are made up for the tests.
 """
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from periodica.operators import reports, triples
 from periodica.plans import reports as jobs
+from periodica.sources.files import read_delivered_csv
 
 HEADER = {
     "title": "Journal title",
@@ -34,10 +37,13 @@ def deliver(spark, folder):
         list(HEADER), '"One, ""a""\nb\\",0000-0019,,"English, French",P,Yes,CC BY,No', "Bad,12,,,,,,", end="\r\n"
     )
     turned = csv_text(["apc", "title", "eissn"], "Yes,Other title,0000-0019", "No,Two,0000-0027")
-    files = "file_id long, feed string, file_name string, source_rank int, content string"
-    spark.createDataFrame([(0, "a", "a.csv", 1, "﻿" + full), (1, "b", "b.csv", 2, turned)], files).write.parquet(
+    for place, text in (("feed=a/file_id=0", "﻿" + full), ("feed=b 2/file_id=1", turned)):
+        (Path(folder) / "csv" / place).mkdir(parents=True)
+        (Path(folder) / "csv" / place / "export.csv").write_bytes(text.encode())
+    spark.createDataFrame([("a", 1), ("b 2", 2)], "feed string, source_rank int").write.parquet(
         f"{folder}/journal_csv_files.parquet"
     )
+    files = "file_id long, feed string, file_name string, source_rank int, content string"
     first = '[{"identifiers": ["0000-0019"],\n "categories": [{"id": "Oncology", "quartile": "Q1"}], "areas": ["Medicine"]}]'
     second = '[{"identifiers":["0000-0027"],"categories":[{"id":"\\u00d6l"}],"areas":["Energy"]}]'
     spark.createDataFrame([(0, "r", "r.json", 1, first), (1, "r", "s.json", 1, second)], files).write.parquet(
@@ -47,13 +53,14 @@ def deliver(spark, folder):
 
 def test_files_become_a_searchable_catalogue(spark, tmp_path):
     deliver(spark, str(tmp_path))
-    lines = {(r.file_id, r.line_pos): r for r in jobs.read_journals_csv(spark, str(tmp_path)).collect()}
+    lines = {(r.file_id, r.line_pos): r for r in read_delivered_csv(spark, str(tmp_path / "csv")).collect()}
     assert sorted(lines) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    assert [lines[k].feed for k in sorted(lines)] == ["a", "a", "b 2", "b 2"]
     assert lines[0, 0].title == 'One, "a"\nb\\' and lines[0, 0].apc == "No"
     assert (lines[1, 0].title, lines[1, 0].issn, lines[1, 0].eissn, lines[1, 0].apc) == ("Other title", "", "0000-0019", "Yes")
 
     out = str(tmp_path / "out")
-    found = {r.journal_ids: r for r in jobs.build_catalogue_from_files(spark, str(tmp_path), out).collect()}
+    found = {r.journal_ids: r for r in jobs.build_catalogue_from_files(spark, str(tmp_path), str(tmp_path / "csv"), out).collect()}
     assert sorted(found) == ["0000-0019", "0000-0027"]
     assert found["0000-0019"].languages == ["English", "French"]
     assert found["0000-0027"].categories == [("Öl", None)]
