@@ -220,6 +220,18 @@ def rejected_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_parts(spark, f"{path}/rejected", REJECTED, "feed")
 
 
+def lines_by_feed(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The lines of the named feeds, stored apart by the feed's ``place`` in ``names``.
+
+    A filter on ``place`` then reads the lines of one feed instead of all of them.
+    """
+    spark = lines.sparkSession
+    places = spark.createDataFrame([(n, names.index(n)) for n in set(names)], "feed string, place int")
+    placed = lines.join(F.broadcast(places), "feed").select(*lines.columns, "place")
+    target = write_new(placed, f"{new_work_dir(spark, 'lines-by-feed')}/lines", part="place")
+    return spark.read.schema(placed.schema).parquet(target)
+
+
 def upsert_journal_catalogue(
     spark: SparkSession,
     folder: str,
@@ -235,8 +247,9 @@ def upsert_journal_catalogue(
         for r in t.feeds.filter("kind = 'journals'").orderBy("delivered_at", "feed").collect()
     ]
     path = table_path or new_work_dir(spark, "catalogue-upserts")
+    lines = lines_by_feed(t.journal_rows, names)
     for name in names:
-        apply_feed(t.journal_rows.filter(F.col("feed") == name), ranks, path)
+        apply_feed(lines.filter(F.col("place") == names.index(name)), ranks, path)
     return upsert.stored_catalogue(spark, f"{path}/catalogue")
 
 

@@ -225,6 +225,15 @@ def test_replacing_a_part_deletes_nothing(spark, tmp_path):
     assert files < set((tmp_path / "t").rglob("*.parquet"))
 
 
+def test_earlier_deliveries_of_a_part_are_not_read(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "x long, part string"
+    for x in range(3):
+        sinks.replace_parts(spark.createDataFrame([(x, "a"), (x, None)], schema).coalesce(1), path, "part")
+    table = sinks.read_parts(spark, path, spark.createDataFrame([], schema).schema, "part")
+    assert spark_rows(table) == Counter([(2, "a"), (2, None)])
+    assert len(table.inputFiles()) == 2
+
+
 def test_unmatched_profiles_are_not_linked(spark, folder):
     c = Catalog(spark, folder)
     linked_ids = {r["profile_ids"] for r in c.enriched_exact.collect() if r["profile_ids"]}
