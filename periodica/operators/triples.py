@@ -54,16 +54,30 @@ def content_key() -> F.Column:
     return content_hash(*[F.col(c) for c in CONTENT_COLUMNS])
 
 
-def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX, keep_feed: bool = False) -> DataFrame:
-    """Eight triples per distinct line content, under ``prefix`` + content key.
+def distinct_content(lines: DataFrame, prefix: str) -> DataFrame:
+    """Each distinct line content with its ``subject`` and the first ``feed`` by name that has it."""
+    content = lines.select("feed", *content_columns()).withColumn("subject", F.concat(F.lit(prefix), content_key()))
+    return content.groupBy("subject", *CONTENT_COLUMNS).agg(F.min("feed").alias("feed"))
+
+
+def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX) -> DataFrame:
+    """Eight triples per distinct line content, under ``prefix`` + content key."""
+    content = journal_content(lines).withColumn("subject", F.concat(F.lit(prefix), content_key()))
+    return melt_content(content.dropDuplicates(["subject"]))
 
-    With ``keep_feed``, the first feed by name that has the content is kept as ``feed``.
+
+def missing_triples(lines: DataFrame, stored: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX) -> DataFrame:
+    """The triples of ``lines`` that ``stored`` lacks, each with the first ``feed`` that has its content.
+
+    Stored triples are compared as one number per subject with a bit for each predicate, so
+    neither side is shuffled triple by triple.
     """
-    content = lines.select("feed", *content_columns()).withColumn("subject", F.concat(F.lit(prefix), content_key()))
-    if not keep_feed:
-        return melt_content(content.drop("feed").dropDuplicates(["subject"]))
-    first = F.min("feed").alias("feed")
-    return melt_content(content.groupBy("subject", *CONTENT_COLUMNS).agg(first), "feed")
+    predicates = [RDF_TYPE, *[SCHEMA + name for name, _, _ in ATTRIBUTE_PREDICATES]]
+    bit = F.coalesce(*[F.when(F.col("predicate") == p, F.lit(1 << i)) for i, p in enumerate(predicates)])
+    known = stored.groupBy("subject").agg(F.bit_or(bit).alias("known"))
+    content = distinct_content(lines, prefix).join(known, "subject", "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    incomplete = content.filter(F.col("known") != (1 << len(predicates)) - 1)
+    return melt_content(incomplete, "feed", "known").filter(F.col("known").bitwiseAND(bit) == 0).drop("known")
 
 
 def melt_content(distinct: DataFrame, *others: str) -> DataFrame:

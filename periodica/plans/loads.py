@@ -98,14 +98,12 @@ def load_triples(lines: DataFrame, path: str, prefix: str = triples.DEFAULT_SUBJ
     """Add the triples of ``lines`` that are not stored at ``path`` yet; return the table after.
 
     The table has a part for each feed; what several feeds state is in the part of the one
-    loaded first. The anti join makes it a set: a feed loaded again, repeated lines or a
-    load that is run again after a stop add only what is missing. Batch loads and the
-    stream share one table; one writer at a time is assumed.
+    loaded first. It stays a set: a feed loaded again, repeated lines or a load that is run
+    again after a stop add only the missing triples. Batch loads and the stream share one
+    table; one writer at a time is assumed.
     """
     spark = lines.sparkSession
-    new = triples.journals_to_triples(lines, prefix, keep_feed=True).join(
-        read_stored(spark, path, STORED_TRIPLES).select("subject", "predicate"), ["subject", "predicate"], "left_anti"
-    )
+    new = triples.missing_triples(lines, read_stored(spark, path, STORED_TRIPLES), prefix)
     new.write.mode("append").partitionBy("feed").parquet(path)
     return stored_triples(spark, path)
 
