@@ -44,6 +44,22 @@ def test_loading_twice_equals_loading_once(spark, folder, tmp_path):
     assert once == spark_rows(triples.journals_to_triples(lines))
 
 
+def test_a_load_adds_what_a_stored_subject_lacks(spark, folder, tmp_path):
+    lines, table = Tables(spark, folder).journal_rows, str(tmp_path / "t")
+    whole = triples.journals_to_triples(lines)
+    some = whole.filter("predicate like '%e' or crc32(subject) % 3 = 0").withColumn("feed", F.lit("a"))
+    some.write.partitionBy("feed").parquet(table)
+    assert spark_rows(loads.load_triples(lines, table)) == spark_rows(whole)
+
+
+def test_loading_shuffles_no_single_triples(spark, folder, tmp_path):
+    lines = Tables(spark, folder).journal_rows
+    stored = loads.load_triples(lines.filter("line_id % 3 = 0"), str(tmp_path / "t")).hint("merge")
+    plan = triples.missing_triples(lines, stored)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("predicate" in line for line in shuffles)
+
+
 def test_a_load_that_stops_while_writing_is_completed_by_the_next(spark, folder, tmp_path):
     lines, table = Tables(spark, folder).journal_rows, str(tmp_path / "t")
     loads.load_triples(lines.filter("line_id % 3 = 0"), table)
