@@ -124,6 +124,19 @@ def test_stored_requests_match_one_search_at_a_time(spark, folder):
     assert batch == want
 
 
+def test_answers_for_a_popular_name_are_spread_over_tasks(spark):
+    """Made-up journals of one category; one request id comes twice with different names."""
+    entries = "array(named_struct('category', 'Law', 'quartile', 'Q1'), named_struct('category', 'Ethics', 'quartile', null))"
+    journals = spark.range(2000).selectExpr("cast(id as string) journal_ids", "'CC BY' license", "false apc", f"{entries} categories", "array('Arts') areas")
+    kind = "categories_with_quartile"
+    asked = [(1, kind, ["law", "ethics"], ["Q1"], None, None), (2, kind, ["law"], ["Q2"], None, None)]
+    asked += [(i, kind, [name], None, None, None) for i in (3, None) for name in ("law", "ethics")]
+    found = mashups.run_search_requests(spark.createDataFrame(asked, SEARCH_REQUESTS), journals)
+    assert Counter(r["request_id"] for r in found.collect()) == {1: 2000, 3: 2000, None: 2000}
+    per_task = found.filter("request_id = 1").groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 400
+
+
 def test_odd_requests(spark, folder):
     """Made-up requests: unknown kind, null lists, invalid quartiles, blank licences."""
     c = Catalog(spark, folder)
