@@ -28,6 +28,7 @@ from periodica.llm import (
     repeats,
     suffix_arrays,
     token_files,
+    tokens,
     top_k,
     vector_duplicates,
 )
@@ -76,6 +77,22 @@ def crc(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
 
+def test_encoding_by_parts_equals_encoding_whole_texts(ids):
+    odd = [*" \n\t\r\0\x1c\x85\xa0\u2003\u3000aBß×÷лї1٣.,!'“中のế😀\u0301", "  ", "'s", "'ll", "\r\n", "x" * 70, " the", " of"]
+    texts = ["".join(RANDOM.choices(odd, k=RANDOM.randint(0, 12))) for _ in range(4000)]
+    for _ in range(2):  # new and known strings
+        found = tokens.encoder(VOCABULARY).encode_all([*texts, None])
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [ids(t)[:-1] for t in [*texts, None]]
+
+
+def test_words_are_known_whatever_sign_follows_them(ids, monkeypatch):
+    split, cut_by_pattern = [], tokens._words_of
+    monkeypatch.setattr(tokens, "_words_of", lambda text: split.append(text) or cut_by_pattern(text))
+    text = " ".join(w + sign for w in WORDS for sign in ".,;\n")
+    assert np.frombuffer(tokens.Encoder(VOCABULARY).encode_all([text])[0], "<u4").tolist() == ids(text)[:-1]
+    assert len(split) < 10
+
+
 def test_packing_places_every_token_once(docs, nothing, ids):
     pieces = packing.pack_documents(docs, VOCABULARY, 256, with_ids=True).cache()
     rows = pieces.collect()
