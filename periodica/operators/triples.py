@@ -8,7 +8,7 @@ Reading back is one aggregation per subject (no seven-way self-join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodica.functions import blank_as_empty, combine_ids, content_hash, yes_flag
@@ -54,10 +54,19 @@ def content_key() -> F.Column:
     return content_hash(*[F.col(c) for c in CONTENT_COLUMNS])
 
 
-def distinct_content(lines: DataFrame, prefix: str) -> DataFrame:
-    """Each distinct line content with its ``subject`` and the first ``feed`` by name that has it."""
-    content = lines.select("feed", *content_columns()).withColumn("subject", F.concat(F.lit(prefix), content_key()))
-    return content.groupBy("subject", *CONTENT_COLUMNS).agg(F.min("feed").alias("feed"))
+def numbered_feeds(lines: DataFrame) -> DataFrame:
+    """``feed, feed_number``: the feeds of ``lines`` by name; one row per delivered file."""
+    feeds = lines.select("feed").filter("feed is not null").distinct()
+    return F.broadcast(feeds.withColumn("feed_number", F.row_number().over(Window.orderBy("feed"))))
+
+
+def distinct_content(lines: DataFrame) -> DataFrame:
+    """Each distinct line content with the ``feed_number`` of the first feed by name that has it.
+
+    The smallest number is kept by hashing, where the smallest name would need all lines sorted.
+    """
+    content = lines.select("feed", *content_columns()).join(numbered_feeds(lines), "feed", "left")
+    return content.groupBy(*CONTENT_COLUMNS).agg(F.min("feed_number").alias("feed_number"))
 
 
 def journals_to_triples(lines: DataFrame, prefix: str = DEFAULT_SUBJECT_PREFIX) -> DataFrame:
@@ -70,14 +79,18 @@ def missing_triples(lines: DataFrame, stored: DataFrame, prefix: str = DEFAULT_S
     """The triples of ``lines`` that ``stored`` lacks, each with the first ``feed`` that has its content.
 
     Stored triples are compared as one number per subject with a bit for each predicate, so
-    neither side is shuffled triple by triple.
+    neither side is shuffled triple by triple. Subjects meet as the bytes of their content keys.
     """
     predicates = [RDF_TYPE, *[SCHEMA + name for name, _, _ in ATTRIBUTE_PREDICATES]]
     bit = F.coalesce(*[F.when(F.col("predicate") == p, F.lit(1 << i)) for i, p in enumerate(predicates)])
-    known = stored.groupBy("subject").agg(F.bit_or(bit).alias("known"))
-    content = distinct_content(lines, prefix).join(known, "subject", "left").withColumn("known", F.coalesce("known", F.lit(0)))
-    incomplete = content.filter(F.col("known") != (1 << len(predicates)) - 1)
-    return melt_content(incomplete, "feed", "known").filter(F.col("known").bitwiseAND(bit) == 0).drop("known")
+    own = stored.filter(F.startswith("subject", F.lit(prefix)))
+    key = F.unhex(F.substring("subject", len(prefix) + 1, 64))
+    known = own.groupBy(key.alias("key")).agg(F.bit_or(bit).alias("known"))
+    content = distinct_content(lines).withColumn("key", F.unhex(content_key()))
+    content = content.join(known, "key", "left").withColumn("known", F.coalesce("known", F.lit(0)))
+    incomplete = content.filter(F.col("known") != (1 << len(predicates)) - 1).join(numbered_feeds(lines), "feed_number", "left")
+    subjects = incomplete.withColumn("subject", F.concat(F.lit(prefix), F.lower(F.hex("key"))))
+    return melt_content(subjects, "feed", "known").filter(F.col("known").bitwiseAND(bit) == 0).drop("known")
 
 
 def melt_content(distinct: DataFrame, *others: str) -> DataFrame:

@@ -104,7 +104,8 @@ def load_triples(lines: DataFrame, path: str, prefix: str = triples.DEFAULT_SUBJ
     """
     spark = lines.sparkSession
     new = triples.missing_triples(lines, read_stored(spark, path, STORED_TRIPLES), prefix)
-    new.write.mode("append").partitionBy("feed").parquet(path)
+    # Subjects are hexadecimal digits, which this codec stores in half the space.
+    new.write.mode("append").partitionBy("feed").option("compression", "zstd").parquet(path)
     return stored_triples(spark, path)
 
 

@@ -60,6 +60,20 @@ def test_loading_shuffles_no_single_triples(spark, folder, tmp_path):
     assert shuffles and not any("predicate" in line for line in shuffles)
 
 
+def test_loading_keeps_equal_lines_once_without_sorting_them(spark, folder):
+    lines = Tables(spark, folder).journal_rows
+    plan = triples.distinct_content(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_a_load_stores_shared_content_under_the_first_feed_by_name(spark, folder, tmp_path):
+    line = Tables(spark, folder).journal_rows.filter("feed is not null").limit(1)
+    feeds = F.explode(F.array(*map(F.lit, ("b", "c", "a")), F.lit(None)))
+    loads.load_triples(line.withColumn("feed", feeds), str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert [r["feed"] for r in stored.select("feed").collect()] == ["a"] * 8
+
+
 def test_a_load_that_stops_while_writing_is_completed_by_the_next(spark, folder, tmp_path):
     lines, table = Tables(spark, folder).journal_rows, str(tmp_path / "t")
     loads.load_triples(lines.filter("line_id % 3 = 0"), table)
