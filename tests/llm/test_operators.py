@@ -10,9 +10,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,6 +268,17 @@ def test_repeats_equal_counting_all_strings(spark, docs, nothing, monkeypatch, t
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_choosing_anchors_takes_little_memory_whatever_the_batch():
+    texts = [prose(500) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text_hash": range(1000), "text": texts})
+    find = repeats._anchor_rows(SimpleNamespace(mapInArrow=lambda function, schema: function), 400)
+    tracemalloc.start()
+    assert sum(len(found) for found in find([batch])) > 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+
+
 def test_suffix_order_equals_sorting_all_suffixes():
     for _ in range(50):
         symbols = [s for _ in range(3) for s in [*RANDOM.choices(range(1, 4), k=9), 0]]
