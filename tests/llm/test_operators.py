@@ -279,6 +279,15 @@ def test_choosing_anchors_takes_little_memory_whatever_the_batch():
     assert peak < 60 << 20
 
 
+def test_suffixes_too_short_to_repeat_are_not_sorted():
+    symbols = np.array([s for _ in range(40) for s in [*RANDOM.choices(range(1, 4), k=RANDOM.randint(0, 9)), 0]], np.uint16)
+    text, group = bytes(symbols.tolist()), np.arange(len(symbols)) // 70
+    held = [i for i in range(len(text)) if text.index(0, i) - i >= 5]
+    order = suffix_arrays.suffix_order(symbols, group, 5, least=5).tolist()
+    assert sorted(order) == held
+    assert [(group[i], text[i : i + 5]) for i in order] == sorted((group[i], text[i : i + 5]) for i in held)
+
+
 def test_suffix_order_equals_sorting_all_suffixes():
     for _ in range(50):
         symbols = [s for _ in range(3) for s in [*RANDOM.choices(range(1, 4), k=9), 0]]
