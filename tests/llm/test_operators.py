@@ -268,6 +268,15 @@ def test_repeats_equal_counting_all_strings(spark, docs, nothing, monkeypatch, t
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_texts_that_begin_with_a_repeated_word_lose_all_their_repeats(spark):
+    begins = [(f"{word} " * 75)[:75] + prose(9)[: 5 + k % 25] for k, word in enumerate(WORDS[:300])]
+    texts = [begin + prose(n) for begin in begins for n in (20, 30)]
+    want = removed([t.encode() for t in texts], 80)
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in repeats.repeat_digests(given, 80).collect()}
+    assert found == {i: (len(t) - len(w), hashlib.sha256(w).hexdigest()) for i, (t, w) in enumerate(zip(texts, want))}
+
+
 def test_choosing_anchors_takes_little_memory_whatever_the_batch():
     texts = [prose(500) for _ in range(1000)]
     batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text_hash": range(1000), "text": texts})
